@@ -32,9 +32,18 @@ def epoch_millis_to_ntz(ms: Column) -> Column:
     return F.when(in_range, F.timestamp_add("MILLISECOND", ms, epoch))
 
 
+def parse_fields(value: Column) -> Column:
+    """The status fields of one raw message as a struct of VARIANT values."""
+    return F.from_json(value, _STATUS_FIELDS)
+
+
 def parse_status(value: Column) -> Column:
     """Struct of ``post_id, ts, lang, text`` typed from one raw message."""
-    j = F.from_json(value, _STATUS_FIELDS)
+    return status_of(parse_fields(value))
+
+
+def status_of(j: Column) -> Column:
+    """Struct of ``post_id, ts, lang, text`` typed from parsed status fields."""
     ts_v = j["timestamp_ms"]
     ts_text = _string_field(ts_v)
     millis = F.coalesce(
@@ -56,6 +65,10 @@ def envelope(text: Column) -> Column:
 
 def decode_envelope(stored: Column) -> Column:
     """The ``tweet`` string of an envelope in array or bare-object form, else null."""
-    v = F.try_parse_json(stored)
+    return envelope_text(F.try_parse_json(stored))
+
+
+def envelope_text(v: Column) -> Column:
+    """The ``tweet`` string of a parsed envelope (VARIANT), else null."""
     tweet = F.coalesce(F.try_variant_get(v, "$[0].tweet", "variant"), F.try_variant_get(v, "$.tweet", "variant"))
     return F.when(F.schema_of_variant(tweet) == "STRING", F.variant_get(tweet, "$", "string"))

@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.functions.dates import utc_date
-from postlens.functions.json import decode_envelope, envelope, parse_status
+from postlens.functions.json import envelope, envelope_text, parse_fields, status_of
+
+
+def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``name``, an expensive per-row value computed once.
+
+    Filters on a projected value are pushed below the projection with the
+    value's expression copied into every reference, so a JSON parse would run
+    once per predicate that reads a field. A one-element explode is a barrier
+    the optimizer does not push filters through: the value is computed once
+    per row and later filters read the result.
+    """
+    return df.select(*keep, F.explode(F.array(parsed)).alias(name))
+
+
+def status_rows(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``s``, the typed status struct of each raw message."""
+    once = parsed_once(raw, parse_fields(F.col("value")), "_fields", keep)
+    return once.select(*keep, status_of(F.col("_fields")).alias("s"))
 
 
 def parse_statuses(raw: DataFrame) -> DataFrame:
     """Typed status fields of each raw message; nulls where a message lacks them."""
-    parsed = raw.withColumn("_status", parse_status(F.col("value")))
-    return parsed.select("msg_seq", "_status.post_id", "_status.ts", "_status.lang", "_status.text")
+    parsed = status_rows(raw, ["msg_seq"])
+    return parsed.select("msg_seq", "s.post_id", "s.ts", "s.lang", "s.text")
 
 
 def keep_posts(statuses: DataFrame) -> DataFrame:
@@ -27,7 +45,7 @@ def ingest_posts(raw: DataFrame, languages: tuple[str, ...] = ("en",)) -> DataFr
     ``day`` is the UTC date of the posting time, or of the arrival time when the
     message carries no valid one. Works on batch and streaming input alike.
     """
-    parsed = raw.select("arrived_at", parse_status(F.col("value")).alias("s"))
+    parsed = status_rows(raw, ["arrived_at"])
     kept = parsed.filter(F.col("s.text").isNotNull() & F.col("s.lang").isin(list(languages)))
     return kept.select(
         F.col("s.post_id").alias("post_id"),
@@ -45,4 +63,7 @@ def to_envelope(posts: DataFrame) -> DataFrame:
 
 def from_envelope(records: DataFrame, column: str = "text") -> DataFrame:
     """Replace ``column`` by the post text decoded from its envelope, or null."""
-    return records.withColumn(column, decode_envelope(F.col(column)))
+    others = [c for c in records.columns if c != column]
+    once = parsed_once(records, F.try_parse_json(F.col(column)), "_envelope", others)
+    decoded = once.select(*others, envelope_text(F.col("_envelope")).alias(column))
+    return decoded.select(*records.columns)

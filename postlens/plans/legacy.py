@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import key_day
-from postlens.functions.json import decode_envelope
+from postlens.operators.messages import from_envelope
 from postlens.functions.text import clean_for_display
 from postlens.operators.posts import match_any
 from postlens.plans import search as S
@@ -19,7 +19,7 @@ from postlens.sources.archive import select_day_prefixes
 
 def decoded(records: DataFrame) -> DataFrame:
     """Stored rows with their envelope decoded; rows that do not decode are dropped."""
-    out = records.withColumn("text", decode_envelope(F.col("text")))
+    out = from_envelope(records, "text")
     return out.filter(F.col("text").isNotNull())
 
 
