@@ -13,7 +13,7 @@ from .conftest import data_dir
 CASES = sorted(reference_sql().items())
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, name, sql, scale):
     folder = data_dir(scale)
