@@ -9,12 +9,14 @@ after another:
   joined to the terms on (day, token): a hash lookup per token, no regex.
 * A literal phrase matches only if each of its words is a token of the post, so
   its first word finds the candidates the same way; the bounded regex confirms.
-* A pattern term, or a literal of white space only, has no such key. It is tried on every post of the search's
-  days, joined on day; searches without days are tried on every post.
+* A pattern term, or a literal of white space only, has no such key. It is
+  tried on every post of the search's days, joined on day with the pattern as
+  the join condition; searches without days are tried on every post.
 
 The term side is broadcast when its row count is under a limit that is checked
-before planning; above it, the joins shuffle, with a salt on the day key so one
-busy day is spread over many tasks.
+before planning; above it, the joins shuffle, with a salt on the posts so one
+busy day (or the whole table, for searches without days) is spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -84,21 +86,26 @@ def match_searches(posts: DataFrame, terms: DataFrame, keys: Sequence[str], dedu
                 .filter(F.col("_check").isNull() | F.regexp_like(F.col("text"), F.col("_check")))
                 .select(*keys, *post_columns, "_row"))
 
-    # Patterns: tried on every post of the search's days.
+    # Patterns: tried on every post of the search's days. The pattern test is
+    # the join condition, so only matching pairs leave the join.
     pattern_side = pattern.select(*keys, *day_range, "_pattern")
     if bounded:
         pattern_side = _with_days(pattern_side).drop(*day_range)
-        pattern_side, small = _sized(pattern_side, broadcast_limit)
-        if small:
-            candidates = posts.join(pattern_side, on="day")
-        else:
-            salted_posts = posts.withColumn("_salt", F.pmod(F.xxhash64("_row"), F.lit(salts)))
-            salted_side = pattern_side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-            candidates = salted_posts.join(salted_side, on=["day", "_salt"])
-    else:
-        pattern_side, small = _sized(pattern_side, broadcast_limit)
-        candidates = posts.join(pattern_side, how="cross") if small else posts.crossJoin(pattern_side)
-    by_pattern = candidates.filter(F.regexp_like(F.col("text"), F.col("_pattern"))).select(*keys, *post_columns, "_row")
+    pattern_side, small = _sized(pattern_side, broadcast_limit)
+    p, q = posts, pattern_side
+    if not small:
+        # Spread each day (or the whole table) over salted buckets of posts,
+        # with every bucket meeting all of that day's patterns.
+        p = p.withColumn("_salt", F.pmod(F.xxhash64("_row"), F.lit(salts)))
+        q = q.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    p, q = p.alias("p"), q.alias("q")
+    cond = F.regexp_like(F.col("p.text"), F.col("q._pattern"))
+    if bounded:
+        cond = cond & (F.col("p.day") == F.col("q.day"))
+    if not small:
+        cond = cond & (F.col("p._salt") == F.col("q._salt"))
+    by_pattern = (p.join(q, cond)
+                  .select(*[F.col(f"q.{k}") for k in keys], *[F.col(f"p.{c}") for c in post_columns], F.col("p._row")))
 
     matched = by_token.unionByName(by_pattern)
     if dedupe:
