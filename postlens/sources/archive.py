@@ -11,21 +11,43 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postlens import schemas
 from postlens.functions.dates import day_prefix, key_day, lookback_range
 
 
-def write_archive(posts: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+def write_archive(posts: DataFrame, path: str, checkpoint: str | None = None,
+                  max_records_per_file: int = 1_000_000,
+                  trigger_seconds: float | None = None) -> StreamingQuery | None:
     """Append posts to the archive at ``path``, one subfolder per day.
 
     Earlier files are never rewritten. Rows are written by the tasks that hold
     them, so a busy day is spread over many tasks instead of landing in one.
+    A streaming input starts a query whose progress lives in ``checkpoint`` and
+    returns it; its file sink's commit log keeps a restart from adding rows
+    twice. Keep batch and streaming writes in separate archives: readers of a
+    streaming sink follow its commit log and skip files written beside it.
     """
+    if posts.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming archive write needs a checkpoint folder")
+        writer = (posts.writeStream.format("parquet")
+                  .option("path", path)
+                  .option("checkpointLocation", checkpoint)
+                  .option("maxRecordsPerFile", max_records_per_file)
+                  .partitionBy("day")
+                  .outputMode("append"))
+        if trigger_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+        return writer.start()
     (posts.write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("day")
         .parquet(path))
+    return None
 
 
 def scan_archive(spark: SparkSession, path: str, schema=schemas.POST_ARCHIVE) -> DataFrame:
