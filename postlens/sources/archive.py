@@ -8,6 +8,7 @@ envelopes under ``YYYY/MM/DD/`` folders, at any depth below the day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,19 +79,30 @@ def _has_data_files(fs, path) -> bool:
 def write_day_folders(records: DataFrame, root: str) -> None:
     """Append envelope records under ``root/YYYY/MM/DD/`` by their ``day`` column.
 
-    The distinct days of the input are few (calendar days), so the writer loops
-    over them; each write is a distributed job over that day's rows.
+    The records are written in one distributed pass, partitioned by day, into
+    a new staging folder below ``root``; each day's folder is then moved to a
+    new ``run-<id>`` folder below its ``YYYY/MM/DD/`` prefix, which readers scan
+    at any depth. Only the staging folder this call made is removed.
     """
-    records = records.persist()
-    try:
-        days = sorted(r["day"] for r in records.select("day").distinct().collect() if r["day"] is not None)
-        for day in days:
-            (records.filter(F.col("day") == F.lit(day))
-                .select("text")
-                .write.mode("append")
-                .parquet(f"{root.rstrip('/')}/{day_prefix(day)}"))
-    finally:
-        records.unpersist()
+    run = uuid.uuid4().hex
+    base = root.rstrip("/")
+    staging = f"{base}/_staging-{run}"
+    records.select("day", "text").write.partitionBy("day").parquet(staging)
+    jvm = records.sparkSession._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs, _ = _filesystem(records.sparkSession, staging)
+    for status in fs.listStatus(Path(staging)):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith("day="):
+            continue
+        value = name[len("day="):]
+        if value == "__HIVE_DEFAULT_PARTITION__":
+            continue
+        target = Path(f"{base}/{day_prefix(dt.date.fromisoformat(value))}run-{run}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(status.getPath(), target):
+            raise OSError(f"could not move {status.getPath()} to {target}")
+    fs.delete(Path(staging), True)
 
 
 def select_day_prefixes(envelopes: DataFrame, interval: str | None = "Last 24h",
