@@ -20,7 +20,7 @@ from postlens.operators import messages as M
 from postlens.operators import posts as P
 from postlens.operators import tokens as K
 from postlens.operators.ranking import rank_counts as rank_token_counts
-from postlens.plans import intervals, legacy, report, requests, search, watchlist
+from postlens.plans import intervals, legacy, report, requests, search, trends, watchlist
 from postlens.session import work_folder
 from postlens.sources import archive as A
 from postlens.sources import records as R
@@ -301,6 +301,23 @@ def archive_day_volume(spark: SparkSession, root: str) -> DataFrame:
     return watchlist.archive_day_volume(_archive(spark, root))
 
 
+def hashtag_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags of the demo day ranked by their rise over the six days before."""
+    return trends.hashtag_trend(_english(_archive(spark, root)), DEMO_AS_OF)
+
+
+# Feed health.
+
+def first_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Batch ingest of the raw table with repeated deliveries of a message removed."""
+    return M.ingest_posts(M.first_deliveries(read_table(spark, root, "status_stream")))
+
+
+def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Kept posts per posting day and whole hours of delivery delay."""
+    return M.delivery_lags(read_table(spark, root, "status_stream"))
+
+
 # The older envelope archive.
 
 def legacy_search_posts(spark: SparkSession, root: str) -> DataFrame:

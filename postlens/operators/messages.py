@@ -56,6 +56,50 @@ def ingest_posts(raw: DataFrame, languages: tuple[str, ...] = ("en",)) -> DataFr
     )
 
 
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """Raw messages without repeated deliveries: the earliest of each (author, value).
+
+    The feed sometimes delivers one message twice, later and with a new
+    ``msg_seq``. Grouping on (author, value) keeps the lowest ``msg_seq``; the
+    minimum combines partially before the shuffle, so a message delivered many
+    times is reduced on the map side.
+    """
+    first = raw.groupBy("author", "value").agg(
+        F.min_by(F.struct("msg_seq", "arrived_at"), F.col("msg_seq")).alias("_first"))
+    return first.select("_first.msg_seq", "_first.arrived_at", "author", "value")
+
+
+def first_deliveries_stream(raw: DataFrame, max_redelivery: str = "3 days") -> DataFrame:
+    """Streaming counterpart of ``first_deliveries``: one delivery of each message.
+
+    A repeat is dropped when it arrives within ``max_redelivery`` of the
+    delivery kept; the watermark bounds the state kept for that to the same
+    span. When copies arrive in one micro-batch, which of them is kept is not
+    defined; they carry the same value and differ only in arrival time.
+    """
+    return (raw.withWatermark("arrived_at", max_redelivery)
+            .dropDuplicatesWithinWatermark(["author", "value"]))
+
+
+_MICROS_PER_HOUR = 3_600_000_000
+_NTZ_EPOCH = "1970-01-01 00:00:00"
+
+
+def delivery_lags(raw: DataFrame, languages: tuple[str, ...] = ("en",)) -> DataFrame:
+    """Kept posts per posting day and whole hours between posting and arrival.
+
+    Only posts with a valid posting time count. ``lag_hours`` is rounded down,
+    so a post that arrived before its stated time has a negative lag.
+    """
+    parsed = status_rows(raw, ["arrived_at"])
+    kept = parsed.filter(F.col("s.text").isNotNull() & F.col("s.lang").isin(list(languages))
+                         & F.col("s.ts").isNotNull())
+    posted_micros = F.timestamp_diff("MICROSECOND", F.lit(_NTZ_EPOCH).cast("timestamp_ntz"), F.col("s.ts"))
+    lag = F.floor((F.unix_micros(F.col("arrived_at")) - posted_micros) / F.lit(_MICROS_PER_HOUR))
+    rows = kept.select(F.to_date(F.col("s.ts")).alias("day"), lag.cast("bigint").alias("lag_hours"))
+    return rows.groupBy("day", "lag_hours").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def to_envelope(posts: DataFrame) -> DataFrame:
     """``post_id``, ``day`` and the compact JSON envelope of each post's text."""
     return posts.select("post_id", "day", envelope(F.col("text")).alias("envelope"))

@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from postlens import jobs
+from postlens.operators.messages import first_deliveries_stream
+from postlens.sources.stream import read_status_stream
 
 from .compare import rows_of, spark_rows
 from .conftest import data_dir
@@ -153,3 +155,64 @@ def test_from_envelope(spark, scale):
     cols, got = spark_rows(jobs.from_envelope(spark, folder))
     assert cols == ["object_key", "row_index", "text"]
     assert got == want
+
+
+def first_delivery_rows(folder):
+    first = {}
+    for r in table(folder, "status_stream"):
+        key = (r["author"], r["value"])
+        if key not in first or r["msg_seq"] < first[key]["msg_seq"]:
+            first[key] = r
+    return list(first.values())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_first_delivery_ingest(spark, scale):
+    folder = data_dir(scale)
+    want = []
+    for r in first_delivery_rows(folder):
+        post_id, ts, lang, text = parse(r["value"])
+        if text is None or lang != "en":
+            continue
+        day = ts.date() if ts is not None else r["arrived_at"].date()
+        want.append((post_id, ts, day, lang, strip_emoji(text)))
+    cols, got = spark_rows(jobs.first_delivery_ingest(spark, folder))
+    assert cols == ["post_id", "ts", "day", "lang", "text"]
+    assert got == rows_of(want)
+    assert sum(got.values()) <= len(ingested_rows(folder))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_delivery_lag(spark, scale):
+    folder = data_dir(scale)
+    counts = {}
+    for r in table(folder, "status_stream"):
+        _, ts, lang, text = parse(r["value"])
+        if text is None or lang != "en" or ts is None:
+            continue
+        arrived = r["arrived_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        key = (ts.date(), (arrived - ts) // dt.timedelta(hours=1))
+        counts[key] = counts.get(key, 0) + 1
+    cols, got = spark_rows(jobs.delivery_lag(spark, folder))
+    assert cols == ["day", "lag_hours", "posts"]
+    assert got == rows_of((d, h, n) for (d, h), n in counts.items())
+
+
+def test_first_deliveries_stream_drops_repeats(spark, scratch_dir):
+    # Made-up messages: two deliveries of one message a day apart and one other message.
+    rows = [
+        (1, dt.datetime(2024, 1, 1, 10), "ann", '{"text": "a", "lang": "en"}'),
+        (2, dt.datetime(2024, 1, 1, 11), "bob", '{"text": "b", "lang": "en"}'),
+        (3, dt.datetime(2024, 1, 2, 10), "ann", '{"text": "a", "lang": "en"}'),
+    ]
+    source = f"{scratch_dir}/feed"
+    spark.createDataFrame(rows, "msg_seq bigint, arrived_at timestamp, author string, value string") \
+        .write.parquet(source)
+    stream = read_status_stream(spark, source)
+    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
+    query = (first_deliveries_stream(stream).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted((r["author"], r["value"]) for r in spark.read.parquet(out).collect())
+    assert got == sorted({(r[2], r[3]) for r in rows})
