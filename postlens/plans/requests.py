@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import lookback_offset, utc_date
@@ -15,8 +15,8 @@ EMPTY = "empty"
 INVALID_PATTERN = "invalid_pattern"
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """``request_id`` and ``status``: ``empty``, ``invalid_pattern`` or ``ok``.
+def request_status() -> Column:
+    """``empty``, ``invalid_pattern`` or ``ok`` for a request row.
 
     Patterns are compiled on the executors with Java's regex engine, the same
     engine that later runs them.
@@ -24,28 +24,37 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     keyword = F.col("keyword")
     pattern = bounded_pattern(term_alternative(keyword, F.lit(True)))
     valid = is_valid_pattern(keyword) & is_valid_pattern(pattern)
-    status = (F.when(keyword.isNull() | (F.length(keyword) == 0), F.lit(EMPTY))
-              .when(F.col("is_regex") & ~valid, F.lit(INVALID_PATTERN))
-              .otherwise(F.lit(OK)))
-    return requests.select("request_id", status.alias("status"))
+    return (F.when(keyword.isNull() | (F.length(keyword) == 0), F.lit(EMPTY))
+            .when(F.col("is_regex") & ~valid, F.lit(INVALID_PATTERN))
+            .otherwise(F.lit(OK)))
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """``request_id`` and ``status``: ``empty``, ``invalid_pattern`` or ``ok``."""
+    return requests.select("request_id", request_status().alias("status"))
+
+
+def _days() -> tuple[Column, Column]:
+    last = utc_date(F.col("requested_at"))
+    return F.date_sub(last, lookback_offset(F.col("interval_label"))), last
 
 
 def resolve_lookback(requests: DataFrame) -> DataFrame:
     """The first and last calendar day each request searches, both included."""
-    last = utc_date(F.col("requested_at"))
-    first = F.date_sub(last, lookback_offset(F.col("interval_label")))
+    first, last = _days()
     return requests.select("request_id", first.alias("first_day"), last.alias("last_day"))
 
 
 def runnable_requests(requests: DataFrame) -> DataFrame:
     """Requests that can run, as search terms with their days.
 
-    Requests that cannot run are kept apart by ``validate_requests``.
+    Status and days are columns of the same row, so this is one pass over the
+    requests; those that cannot run are reported by ``validate_requests``.
     """
-    checked = requests.join(validate_requests(requests), "request_id").filter(F.col("status") == F.lit(OK))
-    days = resolve_lookback(checked)
-    return checked.join(days, "request_id").select(
-        "request_id", F.col("keyword").alias("term"), F.col("is_regex"), "first_day", "last_day")
+    first, last = _days()
+    return requests.filter(request_status() == F.lit(OK)).select(
+        "request_id", F.col("keyword").alias("term"), F.col("is_regex"),
+        first.alias("first_day"), last.alias("last_day"))
 
 
 def request_matches(posts: DataFrame, requests: DataFrame,
