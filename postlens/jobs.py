@@ -48,6 +48,17 @@ def _status_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_of(spark, root, file_glob="status_stream.parquet")
 
 
+def _sections_only(r: report.TopicReport) -> DataFrame:
+    """The report's sections; the cached match set is released.
+
+    The sections are ranked from a checkpoint taken when the report is built,
+    so they no longer read the cached matches.
+    """
+    sections = r.sections
+    r.unpersist()
+    return sections
+
+
 def _english(posts: DataFrame) -> DataFrame:
     return P.strip_emoji(P.filter_language(posts, ["en"]))
 
@@ -246,7 +257,7 @@ def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_report(spark: SparkSession, root: str) -> DataFrame:
-    return report.topic_report(_archive(spark, root), DEMO_KEYWORD, DEMO_INTERVAL, DEMO_AS_OF).sections
+    return _sections_only(report.topic_report(_archive(spark, root), DEMO_KEYWORD, DEMO_INTERVAL, DEMO_AS_OF))
 
 
 def interval_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +271,7 @@ def raw_search_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_topic_report(spark: SparkSession, root: str) -> DataFrame:
     posts = M.ingest_posts(read_table(spark, root, "status_stream"))
-    return report.topic_report(posts, DEMO_KEYWORD, DEMO_INTERVAL, DEMO_AS_OF).sections
+    return _sections_only(report.topic_report(posts, DEMO_KEYWORD, DEMO_INTERVAL, DEMO_AS_OF))
 
 
 # Batches of searches.
@@ -330,8 +341,8 @@ def legacy_match_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_topic_report(spark: SparkSession, root: str) -> DataFrame:
-    return legacy.legacy_topic_report(read_table(spark, root, "envelope_archive"),
-                                      DEMO_KEYWORD, DEMO_INTERVAL, DEMO_AS_OF).sections
+    return _sections_only(legacy.legacy_topic_report(read_table(spark, root, "envelope_archive"),
+                                                     DEMO_KEYWORD, DEMO_INTERVAL, DEMO_AS_OF))
 
 
 def legacy_request_reports(spark: SparkSession, root: str) -> DataFrame:
