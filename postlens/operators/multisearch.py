@@ -13,8 +13,8 @@ after another:
   tried on every post of the search's days, joined on day with the pattern as
   the join condition; searches without days are tried on every post.
 
-The term side is broadcast when its row count is under a limit that is checked
-before planning; above it, the joins shuffle, with a salt on the posts so one
+The term side is broadcast when its row count and an upper bound of its size
+(rows times the widest row) are under limits checked before planning; above it, the joins shuffle, with a salt on the posts so one
 busy day (or the whole table, for searches without days) is spread over many
 tasks.
 """
@@ -30,14 +30,27 @@ from postlens.functions import text as T
 from postlens.functions.match import bounded_pattern, term_alternative
 
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+_FIXED_BYTES = 16
 DAY_SALTS = 32
 
 _WS = "[ \\t\\n\\x0B\\f\\r]"
 
 
-def _sized(df: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    n = df.count()
-    return (F.broadcast(df), True) if n <= limit else (df, False)
+def _sized(df: DataFrame, limit: int, byte_limit: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
+    """``df`` marked for broadcast when it is proven small, with the verdict.
+
+    One aggregate measures the row count and the widest value of each string
+    column; rows times the widest row bounds the size from above.
+    """
+    strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    measures = [F.count(F.lit(1)).alias("_rows")]
+    measures += [F.coalesce(F.max(F.octet_length(F.col(c))), F.lit(0)).alias(f"_w{i}")
+                 for i, c in enumerate(strings)]
+    m = df.agg(*measures).first()
+    width = sum(m[f"_w{i}"] for i in range(len(strings))) + _FIXED_BYTES * len(df.columns)
+    small = m["_rows"] <= limit and m["_rows"] * width <= byte_limit
+    return (F.broadcast(df), True) if small else (df, False)
 
 
 def _with_days(terms: DataFrame) -> DataFrame:
