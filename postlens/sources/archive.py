@@ -76,29 +76,34 @@ def _has_data_files(fs, path) -> bool:
     return False
 
 
-def write_day_folders(records: DataFrame, root: str) -> None:
+def write_day_folders(records: DataFrame, root: str, run: str | None = None) -> None:
     """Append envelope records under ``root/YYYY/MM/DD/`` by their ``day`` column.
 
     The records are written in one distributed pass, partitioned by day, into
-    a new staging folder below ``root``; each day's folder is then moved to a
-    new ``run-<id>`` folder below its ``YYYY/MM/DD/`` prefix, which readers scan
-    at any depth. Only the staging folder this call made is removed.
+    a new staging folder below ``root`` (its ``_`` prefix hides it from
+    readers); each day's folder is then moved to ``<run>`` below its
+    ``YYYY/MM/DD/`` prefix, which readers scan at any depth. A move is a single
+    rename, so a day is either complete or absent. When ``run`` names a folder
+    that already exists for a day, an earlier attempt of the same run delivered
+    that day and it is left as it is, which makes a replayed run idempotent.
+    Only the staging folder this call made is removed.
     """
-    run = uuid.uuid4().hex
+    name = run or f"run-{uuid.uuid4().hex}"
     base = root.rstrip("/")
-    staging = f"{base}/_staging-{run}"
+    staging = f"{base}/_staging-{uuid.uuid4().hex}"
     records.select("day", "text").write.partitionBy("day").parquet(staging)
-    jvm = records.sparkSession._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
+    Path = records.sparkSession._jvm.org.apache.hadoop.fs.Path
     fs, _ = _filesystem(records.sparkSession, staging)
     for status in fs.listStatus(Path(staging)):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("day="):
+        folder = status.getPath().getName()
+        if not status.isDirectory() or not folder.startswith("day="):
             continue
-        value = name[len("day="):]
+        value = folder[len("day="):]
         if value == "__HIVE_DEFAULT_PARTITION__":
             continue
-        target = Path(f"{base}/{day_prefix(dt.date.fromisoformat(value))}run-{run}")
+        target = Path(f"{base}/{day_prefix(dt.date.fromisoformat(value))}{name}")
+        if fs.exists(target):
+            continue
         fs.mkdirs(target.getParent())
         if not fs.rename(status.getPath(), target):
             raise OSError(f"could not move {status.getPath()} to {target}")

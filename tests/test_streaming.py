@@ -124,3 +124,28 @@ def test_scan_day_prefixes_skips_missing_days(spark, scratch_dir):
     assert all(r["object_key"].startswith(day_prefix(r["day"])) for r in week.collect())
     none = A.scan_day_prefixes(spark, scratch_dir, "Last week", dt.date(2023, 6, 1))
     assert none.count() == 0
+
+
+def test_legacy_ingest_stream_across_restart(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    staged, feed = f"{scratch_dir}/staged", f"{scratch_dir}/feed"
+    os.makedirs(staged)
+    os.makedirs(feed)
+    parts = _split_feed(folder, staged, 2)
+    root, checkpoint = f"{scratch_dir}/older", f"{scratch_dir}/checkpoint"
+    for part in parts:
+        os.link(part, f"{feed}/{os.path.basename(part)}")
+        I.legacy_ingest_stream(read_status_stream(spark, feed), root, checkpoint).awaitTermination()
+    _, got = spark_rows(A.scan_day_folders(spark, root).select("day", "text"))
+    _, want = spark_rows(I.legacy_records(read_table(spark, folder, "status_stream")))
+    assert got == want
+
+
+def test_day_folders_replay_adds_nothing(spark, scratch_dir):
+    folder = data_dir("odd")
+    records = I.legacy_records(read_table(spark, folder, "status_stream"))
+    A.write_day_folders(records, scratch_dir, run="batch-00000007")
+    A.write_day_folders(records, scratch_dir, run="batch-00000007")
+    _, got = spark_rows(A.scan_day_folders(spark, scratch_dir).select("day", "text"))
+    _, want = spark_rows(records)
+    assert got == want
