@@ -34,6 +34,7 @@ DEMO_PATTERN = "emb[e3]r|quartz drive"
 DEMO_INTERVAL = "Last week"
 DEMO_AS_OF = dt.date(2024, 1, 30)
 DEMO_MARKER = "@"
+DEMO_MAX_SHARE = 0.05
 
 
 def _archive(spark: SparkSession, root: str) -> DataFrame:
@@ -329,6 +330,18 @@ def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     return M.delivery_lags(read_table(spark, root, "status_stream"))
 
 
+def author_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per author and arrival day with the author's share of the day."""
+    return M.author_volumes(read_table(spark, root, "status_stream"))
+
+
+def report_without_automated(spark: SparkSession, root: str) -> DataFrame:
+    """The raw-feed topic report without authors above 5% of all authored messages."""
+    raw = M.without_heavy_authors(read_table(spark, root, "status_stream"), DEMO_MAX_SHARE)
+    return _sections_only(report.topic_report(M.ingest_posts(raw), DEMO_KEYWORD,
+                                              DEMO_INTERVAL, DEMO_AS_OF))
+
+
 # The older envelope archive.
 
 def legacy_search_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -100,6 +100,48 @@ def delivery_lags(raw: DataFrame, languages: tuple[str, ...] = ("en",)) -> DataF
     return rows.groupBy("day", "lag_hours").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def author_volumes(raw: DataFrame) -> DataFrame:
+    """Messages per author and UTC arrival day, with the author's share of that day.
+
+    ``day_messages`` counts the day's messages that have an author (notices have
+    none and are left out); ``share`` is ``messages / day_messages``. A repeated
+    delivery counts again, since it is load on the feed. The count per
+    (author, day) combines on the map side, so an account that floods the feed
+    reaches the shuffle as one partial count per task; the day totals are one
+    row per day and join back without a window over all authors of a day.
+    """
+    authored = raw.filter(F.col("author").isNotNull())
+    per_author = (authored.groupBy("author", utc_date(F.col("arrived_at")).alias("day"))
+                  .agg(F.count(F.lit(1)).alias("messages")))
+    per_day = per_author.groupBy("day").agg(F.sum("messages").alias("day_messages"))
+    joined = per_author.join(per_day, "day")
+    return joined.select("author", "day", "messages", "day_messages",
+                         (F.col("messages") / F.col("day_messages")).alias("share"))
+
+
+def heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
+    """Authors whose share of all authored messages is above ``max_share``.
+
+    Shares add up to one, so at most ``floor(1 / max_share)`` authors pass: the
+    result is small whatever the feed's size and may be broadcast.
+    """
+    if not 0 < max_share < 1:
+        raise ValueError(f"max_share must lie strictly between 0 and 1, got {max_share}")
+    per_author = (raw.filter(F.col("author").isNotNull())
+                  .groupBy("author").agg(F.count(F.lit(1)).alias("messages")))
+    total = per_author.agg(F.sum("messages")).scalar()
+    return per_author.filter(F.col("messages") > F.lit(max_share) * total).select("author")
+
+
+def without_heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
+    """Raw messages except those of authors above ``max_share`` of the feed.
+
+    Messages without an author (notices) stay; the ingest rules drop them later.
+    """
+    heavy = heavy_authors(raw, max_share)
+    return raw.join(F.broadcast(heavy), "author", "left_anti")
+
+
 def to_envelope(posts: DataFrame) -> DataFrame:
     """``post_id``, ``day`` and the compact JSON envelope of each post's text."""
     return posts.select("post_id", "day", envelope(F.col("text")).alias("envelope"))

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
 from postlens import jobs
+from postlens.operators import messages as M
 from postlens.operators.messages import first_deliveries_stream
+from postlens.plans import report
 from postlens.sources.stream import read_status_stream
 
 from .compare import rows_of, spark_rows
@@ -91,9 +94,11 @@ def test_keep_posts(spark, scale):
     assert got == want
 
 
-def ingested_rows(folder):
+def ingested_rows(folder, keep=lambda row: True):
     out = []
     for r in table(folder, "status_stream"):
+        if not keep(r):
+            continue
         post_id, ts, lang, text = parse(r["value"])
         if text is None or lang != "en":
             continue
@@ -216,3 +221,58 @@ def test_first_deliveries_stream_drops_repeats(spark, scratch_dir):
     query.awaitTermination()
     got = sorted((r["author"], r["value"]) for r in spark.read.parquet(out).collect())
     assert got == sorted({(r[2], r[3]) for r in rows})
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_author_volume(spark, scale):
+    folder = data_dir(scale)
+    per_author = Counter((r["author"], r["arrived_at"].astimezone(dt.timezone.utc).date())
+                         for r in table(folder, "status_stream") if r["author"] is not None)
+    per_day = Counter()
+    for (_, day), n in per_author.items():
+        per_day[day] += n
+    want = rows_of((a, d, n, per_day[d], n / per_day[d]) for (a, d), n in per_author.items())
+    cols, got = spark_rows(jobs.author_volume(spark, folder))
+    assert cols == ["author", "day", "messages", "day_messages", "share"]
+    assert got == want
+
+
+def heavy_names(rows, max_share):
+    counts = Counter(r["author"] for r in rows if r["author"] is not None)
+    total = sum(counts.values())
+    return {a for a, n in counts.items() if n > max_share * total}
+
+
+def test_heavy_authors_on_made_up_rows(spark):
+    # Made-up feed: ann sends three of five authored messages; two notices have no author.
+    when = dt.datetime(2024, 1, 1, 12)
+    rows = [(i, when + dt.timedelta(days=i % 2), a, f'{{"text": "m{i}", "lang": "en"}}')
+            for i, a in enumerate(["ann", "ann", "ann", "bob", "cy", None, None])]
+    raw = spark.createDataFrame(rows, "msg_seq bigint, arrived_at timestamp, author string, value string")
+    assert {r.author for r in M.heavy_authors(raw, 0.2).collect()} == {"ann"}
+    # 3 is not above 0.6 of 5: a share equal to the bound stays.
+    assert M.heavy_authors(raw, 0.6).count() == 0
+    kept = M.without_heavy_authors(raw, 0.2)
+    assert sorted(r.msg_seq for r in kept.collect()) == [3, 4, 5, 6]
+    with pytest.raises(ValueError):
+        M.heavy_authors(raw, 1.0)
+    volumes = {(r.author, r.day): (r.messages, r.day_messages)
+               for r in M.author_volumes(raw).collect()}
+    assert volumes == {("ann", dt.date(2024, 1, 1)): (2, 3), ("ann", dt.date(2024, 1, 2)): (1, 2),
+                       ("bob", dt.date(2024, 1, 2)): (1, 2), ("cy", dt.date(2024, 1, 1)): (1, 3)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_report_without_automated(spark, scale):
+    folder = data_dir(scale)
+    heavy = heavy_names(table(folder, "status_stream"), 0.05)
+    if scale != "odd":
+        assert heavy
+    schema = jobs.ingest_backfill(spark, folder).schema
+    posts = spark.createDataFrame(ingested_rows(folder, lambda r: r["author"] not in heavy), schema)
+    built = report.topic_report(posts, "orbit", "Last week", dt.date(2024, 1, 30))
+    want_cols, want = spark_rows(built.sections)
+    built.unpersist()
+    cols, got = spark_rows(jobs.report_without_automated(spark, folder))
+    assert cols == want_cols == ["section", "rank", "token", "occurrences"]
+    assert got == want

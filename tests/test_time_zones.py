@@ -14,7 +14,7 @@ from .compare import spark_rows
 from .conftest import data_dir
 
 ZONED_JOBS = ["parse_statuses", "ingest_backfill", "resolve_lookback", "request_match_counts",
-              "legacy_ingest", "raw_search_posts"]
+              "legacy_ingest", "raw_search_posts", "author_volume", "delivery_lag"]
 
 
 @pytest.mark.parametrize("name", ZONED_JOBS)
