@@ -129,7 +129,7 @@ def heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
         raise ValueError(f"max_share must lie strictly between 0 and 1, got {max_share}")
     per_author = (raw.filter(F.col("author").isNotNull())
                   .groupBy("author").agg(F.count(F.lit(1)).alias("messages")))
-    total = per_author.agg(F.sum("messages")).scalar()
+    total = raw.agg(F.count("author")).scalar()
     return per_author.filter(F.col("messages") > F.lit(max_share) * total).select("author")
 
 
