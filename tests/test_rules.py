@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 import pytest
 from hypothesis import given, settings
@@ -135,3 +136,21 @@ def test_no_python_evaluation_in_plans(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert df.select(F.count(F.lit(1))).first()[0] >= 0
+
+
+BATCH_JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+                    if fn.__module__ == jobs.__name__ and not name.startswith("_")
+                    and list(inspect.signature(fn).parameters) == ["spark", "root"])
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_plans_pair_no_rows_blindly(spark, name):
+    # Pattern searches without days test each pattern on every post inside a
+    # broadcast nested-loop join; only matching pairs leave it. A Cartesian
+    # product would pair everything with everything and is never planned.
+    df = getattr(jobs, name)(spark, data_dir("odd"))
+    if df.isStreaming:
+        return
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
