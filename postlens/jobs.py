@@ -27,6 +27,7 @@ from postlens.sources import records as R
 from postlens.sources.stream import read_status_stream as stream_of
 from postlens.sources.tables import read_table
 from postlens.streaming import ingest as I
+from postlens.streaming import volume as V
 
 DEMO_KEYWORD = "orbit"
 DEMO_KEYWORDS = ("orbit", "lumen", "c++")
@@ -335,6 +336,15 @@ def author_volume(spark: SparkSession, root: str) -> DataFrame:
     return M.author_volumes(read_table(spark, root, "status_stream"))
 
 
+def author_volume_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw feed into per-author volumes of closed days; read them back."""
+    out = work_folder(spark, "author-volume-stream")
+    query = V.author_volume_stream(_status_stream(spark, root), f"{out}/volume", f"{out}/checkpoint")
+    query.awaitTermination()
+    return (spark.read.schema(schemas.AUTHOR_VOLUME).parquet(f"{out}/volume")
+            .select(*schemas.AUTHOR_VOLUME.fieldNames()))
+
+
 def report_without_automated(spark: SparkSession, root: str) -> DataFrame:
     """The raw-feed topic report without authors above 5% of all authored messages."""
     raw = M.without_heavy_authors(read_table(spark, root, "status_stream"), DEMO_MAX_SHARE)

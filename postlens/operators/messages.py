@@ -113,6 +113,11 @@ def author_volumes(raw: DataFrame) -> DataFrame:
     authored = raw.filter(F.col("author").isNotNull())
     per_author = (authored.groupBy("author", utc_date(F.col("arrived_at")).alias("day"))
                   .agg(F.count(F.lit(1)).alias("messages")))
+    return day_shares(per_author)
+
+
+def day_shares(per_author: DataFrame) -> DataFrame:
+    """(author, day, messages) rows with the day's total and each author's share of it."""
     per_day = per_author.groupBy("day").agg(F.sum("messages").alias("day_messages"))
     joined = per_author.join(per_day, "day")
     return joined.select("author", "day", "messages", "day_messages",

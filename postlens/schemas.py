@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -63,5 +64,14 @@ TOPIC_TERMS = StructType([
 # Columns of one stored envelope record in the older layout.
 ENVELOPE_RECORD = StructType([StructField("text", StringType())])
 
+# Per-author volume of one arrival day, as the streaming job stores it.
+AUTHOR_VOLUME = StructType([
+    StructField("author", StringType()),
+    StructField("day", DateType()),
+    StructField("messages", LongType()),
+    StructField("day_messages", LongType()),
+    StructField("share", DoubleType()),
+])
+
 # Shape of every topic report.
 REPORT_COLUMNS = ["section", "rank", "token", "occurrences"]

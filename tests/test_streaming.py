@@ -12,6 +12,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from postlens import jobs, schemas
 from postlens.functions.dates import day_prefix
@@ -21,6 +22,7 @@ from postlens.sources import records as R
 from postlens.sources.stream import read_status_stream
 from postlens.sources.tables import read_table
 from postlens.streaming import ingest as I
+from postlens.streaming import volume as V
 
 from .compare import rows_of, spark_rows
 from .conftest import data_dir
@@ -149,3 +151,44 @@ def test_day_folders_replay_adds_nothing(spark, scratch_dir):
     _, got = spark_rows(A.scan_day_folders(spark, scratch_dir).select("day", "text"))
     _, want = spark_rows(records)
     assert got == want
+
+
+def closed_day_volumes(folder: str, lateness: dt.timedelta):
+    rows = pq.read_table(f"{folder}/status_stream.parquet").to_pylist()
+    arrivals = [r["arrived_at"].astimezone(dt.timezone.utc).replace(tzinfo=None) for r in rows]
+    watermark = max(arrivals) - lateness
+    per_author = {}
+    for r, arrived in zip(rows, arrivals):
+        if r["author"] is None:
+            continue
+        key = (r["author"], arrived.date())
+        per_author[key] = per_author.get(key, 0) + 1
+    per_day = {}
+    for (_, day), n in per_author.items():
+        per_day[day] = per_day.get(day, 0) + n
+    closed = {d for d in per_day if dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) <= watermark}
+    return rows_of((a, d, n, per_day[d], n / per_day[d]) for (a, d), n in per_author.items() if d in closed)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_author_volume_stream_writes_closed_days(spark, scale):
+    folder = data_dir(scale)
+    want = closed_day_volumes(folder, dt.timedelta(days=1))
+    assert want
+    cols, got = spark_rows(jobs.author_volume_stream(spark, folder))
+    assert cols == ["author", "day", "messages", "day_messages", "share"]
+    assert got == want
+
+
+def test_author_volume_stream_restart_adds_nothing(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    out, checkpoint = f"{scratch_dir}/volume", f"{scratch_dir}/checkpoint"
+
+    def run():
+        V.author_volume_stream(read_status_stream(spark, folder, file_glob="status_stream.parquet"),
+                               out, checkpoint).awaitTermination()
+        return spark_rows(spark.read.schema(schemas.AUTHOR_VOLUME).parquet(out)
+                          .select(*schemas.AUTHOR_VOLUME.fieldNames()))[1]
+
+    first = run()
+    assert first == run() == closed_day_volumes(folder, dt.timedelta(days=1))
