@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from postlens.llm.common import stored
 
-KEY_END = 1 << 63
+LAST_KEY = (1 << 63) - 1
 TOLERANCE = 0.001  # of a shard's bytes
-PROBES = 8  # candidate keys per open boundary and round
+PROBES = 16  # candidate keys per open boundary and round
 
 
 def order_key(text: Column, row_id: Column) -> Column:
@@ -34,60 +34,63 @@ def order_key(text: Column, row_id: Column) -> Column:
     return F.shiftleft(of_text, 27).bitwiseOR(of_row)
 
 
-def count_below(keys: DataFrame, probes: np.ndarray) -> np.ndarray:
-    """Bytes and rows of ``keys`` (``_key``, ``_bytes``) with a key below each probe, and in all."""
+def histogram(keys: DataFrame, probes: np.ndarray) -> np.ndarray:
+    """What lies between neighbouring probes, over all rows of ``keys`` (``_key``, ``_bytes``).
+
+    One row per cell from the first with rows on: bytes, rows, least key, greatest key.
+    Cell ``i`` holds the keys from probe ``i - 1`` up to, but without, probe ``i``.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((len(probes) + 1, 2), np.int64)
         for batch in batches:
-            cell = np.searchsorted(probes, batch["_key"].to_numpy(), side="right")
-            np.add.at(found[:, 0], cell, batch["_bytes"].to_numpy())
-            found[:, 1] += np.bincount(cell, minlength=len(found))
-        at = found[:, 1].nonzero()[0]
-        yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, found[at].T)], ["cell", "bytes", "rows"])
+            order = np.argsort(batch["_key"].to_numpy())
+            key, size = batch["_key"].to_numpy()[order], batch["_bytes"].to_numpy()[order]
+            cell, first, rows = np.unique(np.searchsorted(probes, key, side="right"), return_index=True, return_counts=True)
+            if len(cell):
+                columns = cell, np.add.reduceat(size, first), rows, key[first], key[first + rows - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["cell", "bytes", "rows", "least", "most"])
 
-    cells = keys.mapInArrow(count, "cell long, bytes long, rows long")
-    total = np.zeros((len(probes) + 1, 2), np.int64)
-    for cell, size, rows in cells.groupBy("cell").agg(F.sum("bytes"), F.sum("rows")).collect():
-        total[cell] = size, rows
-    return total.cumsum(axis=0)
+    cells = keys.mapInArrow(count, "cell long, bytes long, rows long, least long, most long").groupBy("cell").agg(
+        F.sum("bytes"), F.sum("rows"), F.min("least"), F.max("most"))
+    # At most one row of five numbers per probe.
+    return np.array(sorted(map(tuple, cells.collect())), np.int64).reshape(-1, 5)[:, 1:]
 
 
 def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """``parts - 1`` keys that cut the bytes into equal parts, and the rows below each.
 
-    ``tolerance`` is in bytes. A boundary that falls inside one row, or among rows
-    with the same key, takes the nearer side.
+    ``tolerance`` is the part of an equal shard of bytes that a boundary may be off. A
+    boundary that falls inside one row, or among rows with the same key, takes the
+    nearer side.
     """
-    all_bytes, all_rows = map(int, count_below(keys, np.empty(0, np.int64))[-1])
-    goals = [all_bytes * j / parts for j in range(1, parts)]
-    # Of each boundary: the closest known keys on both sides, as (key, bytes below, rows below).
-    low = [(0, 0, 0)] * len(goals)
-    high = [(KEY_END, all_bytes, all_rows)] * len(goals)
-    while True:
-        probes: set[int] = set()
-        for goal, a, b in zip(goals, low, high):
-            if min(goal - a[1], b[1] - goal) <= tolerance or b[2] - a[2] <= 1 or b[0] - a[0] <= 1:
-                continue
-            width = b[0] - a[0]
-            guess = a[0] + int(width * ((goal - a[1]) / max(1, b[1] - a[1])))
-            step = max(1, width // (b[2] - a[2]))  # the usual distance of two rows
-            near = [guess + k * step for k in (-2, -1, 0, 1, 2)]
-            even = [a[0] + width * k // (PROBES - 4) for k in range(1, PROBES - 4)]
-            probes.update(min(max(p, a[0] + 1), b[0] - 1) for p in near + even)
-        if not probes:
+    probes = np.empty(0, np.int64)
+    splitters, rows_below = np.zeros(parts - 1, np.int64), np.zeros(parts - 1, np.int64)
+    waiting = list(range(parts - 1))
+    while waiting:
+        cells = histogram(keys, probes)
+        if not len(cells):
             break
-        at = np.array(sorted(probes), np.int64)
-        below = count_below(keys, at)
-        sizes = below[:-1, 0]
-        for j, goal in enumerate(goals):
-            k = int(np.searchsorted(sizes, goal, side="right"))  # the first probe with more below it
-            if k > 0 and at[k - 1] > low[j][0]:
-                low[j] = int(at[k - 1]), *map(int, below[k - 1])
-            if k < len(at) and at[k] < high[j][0]:
-                high[j] = int(at[k]), *map(int, below[k])
-    best = [a if goal - a[1] <= b[1] - goal else b for goal, a, b in zip(goals, low, high)]
-    return (np.array([min(key, KEY_END - 1) for key, _, _ in best], np.int64),
-            np.array([rows for _, _, rows in best], np.int64))
+        bytes_up_to, rows_up_to = cells[:, 0].cumsum(), cells[:, 1].cumsum()
+        asked: set[int] = set()
+        for j in list(waiting):
+            goal = int(bytes_up_to[-1]) * (j + 1) / parts
+            at = int(np.searchsorted(bytes_up_to, goal))  # the cell in which the goal is reached
+            size, rows, least, most = map(int, cells[at])
+            before, after = goal - (int(bytes_up_to[at]) - size), int(bytes_up_to[at]) - goal
+            if min(before, after) <= tolerance * bytes_up_to[-1] / parts or least == most:
+                up = after < before
+                splitters[j] = most + 1 if up else least
+                rows_below[j] = rows_up_to[at] - (0 if up else rows)
+                waiting.remove(j)
+                continue
+            width = most - least
+            guess = least + int(width * (before / size))
+            step = max(1, width // rows)  # the usual distance of two rows
+            near = [guess + k * step for k in range(-PROBES // 4, PROBES // 4 + 1)]
+            even = [least + width * k // (PROBES // 2) for k in range(1, PROBES // 2)]
+            # The cell's own limits stay probes, so that the next cells lie within it.
+            asked.update({least, min(most + 1, LAST_KEY)}, (min(max(p, least + 1), most) for p in near + even))
+        probes = np.array(sorted(asked), np.int64)
+    return splitters, rows_below
 
 
 def shard_documents(docs: DataFrame, shards: int, text: str = "text", row_id: str = "doc_id",
@@ -103,8 +106,7 @@ def shard_documents(docs: DataFrame, shards: int, text: str = "text", row_id: st
              .withColumn("_key", order_key(F.col(text), F.col(row_id))))
     keys = stored(keyed.select("_key", F.col("size").alias("_bytes")), "shard-keys")
     parts = shards * tasks_per_shard
-    total = keys.agg(F.sum("_bytes")).first()[0] or 0
-    splitters, rows_below = find_splitters(keys, parts, tolerance * total / shards)
+    splitters, rows_below = find_splitters(keys, parts, tolerance * tasks_per_shard)
     first_rows = np.array([0, *rows_below])
 
     @F.arrow_udf("int")
