@@ -193,7 +193,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, row_id: str, text: str
     other = lambda k: (F.least(own, k) * F.col("parts") + F.greatest(own, k)).cast("long")
     meets = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.transform(F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array(own)), other))
-    texts = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).join(placed, "id")
+    # Clusters have no size bound, so the join shuffles at every size instead of broadcasting small ones.
+    texts = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).join(placed.hint("merge"), "id")
     blocks = (shingled(texts, "text", width).withColumn("block", F.explode(meets))
               .select("cluster", "block", "id", "shingles"))
 
