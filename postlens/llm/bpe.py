@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 # How a byte-level vocabulary splits a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Encoded pieces that a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+# Encoded pieces that a Python worker remembers, in each of two generations.
+REMEMBERED_PIECES = 150_000
+ID_BITS = 32
 
 
 def byte_names() -> dict[str, int]:
@@ -42,48 +43,54 @@ class BytePairVocabulary:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         names = byte_names()
-        as_bytes = lambda token: bytes(names[c] for c in token)
-        self.ids = {as_bytes(token): i for token, i in parsed["model"]["vocab"].items()}
+        vocabulary = parsed["model"]["vocab"]
+        self.bytes = [vocabulary[name] for name, _ in sorted(names.items(), key=lambda x: x[1])]
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.strings = {i: token for token, i in self.ids.items()}
+        self.strings = {i: bytes(names[c] for c in token) for token, i in vocabulary.items() if token not in self.special}
         self.strings |= {i: token.encode() for token, i in self.special.items()}
-        self.ranks = {}
+        self.ranks: dict[int, int] = {}  # of two neighbouring ids, packed into one number
+        self.merged: list[int] = []  # by rank, the id that a pair becomes
         for rank, pair in enumerate(parsed["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.ranks.setdefault((as_bytes(left), as_bytes(right)), rank)
+            self.ranks.setdefault(vocabulary[left] << ID_BITS | vocabulary[right], rank)
+            self.merged.append(vocabulary[left + right])
         self._pieces = regex.compile(PIECES)
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # encoded pieces
+        self._older: dict[str, bytes] = {}  # those of the generation before
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
-        symbols: list[bytes | None] = [piece[i:i + 1] for i in range(len(piece))]
-        after = [*range(1, len(piece)), -1]
-        before = [*range(-1, len(piece) - 1)]
-        rank = self.ranks.get
-        queue = [(r, i, symbols[i], symbols[i + 1]) for i in range(len(piece) - 1)
-                 if (r := rank((symbols[i], symbols[i + 1]))) is not None]
+        n, rank_of = len(piece), self.ranks.get
+        symbols = [self.bytes[b] for b in piece]
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
+        # A queue entry is rank * n + position, so equal ranks merge from left to right.
+        queue = [rank * n + i for i in range(n - 1)
+                 if (rank := rank_of(symbols[i] << ID_BITS | symbols[i + 1])) is not None]
         heapify(queue)
         while queue:
-            _, i, left, right = heappop(queue)
+            rank, i = divmod(heappop(queue), n)
             j = after[i]
-            if symbols[i] != left or j < 0 or symbols[j] != right:
+            if j >= n or rank_of(symbols[i] << ID_BITS | symbols[j]) != rank:
                 continue  # stale: one of the two has merged with another neighbour
-            symbols[i], symbols[j] = left + right, None
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (r := rank((symbols[a], symbols[b]))) is not None:
-                    heappush(queue, (r, a, symbols[a], symbols[b]))
-        return [self.ids[s] for s in symbols if s is not None]
+            symbols[i], symbols[j] = self.merged[rank], -1
+            after[i] = following = after[j]
+            if following < n:
+                before[following] = i
+                if (rank := rank_of(symbols[i] << ID_BITS | symbols[following])) is not None:
+                    heappush(queue, rank * n + i)
+            if (previous := before[i]) >= 0 and (rank := rank_of(symbols[previous] << ID_BITS | symbols[i])) is not None:
+                heappush(queue, rank * n + previous)
+        return [s for s in symbols if s >= 0]
 
     def _encoded(self, piece: str) -> bytes:
         found = self._known.get(piece)
         if found is None:
+            found = self._older.get(piece)
+            if found is None:
+                found = np.array(self.merge(piece.encode()), "<u4").tobytes()
             if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
-            found = np.array(self.merge(piece.encode()), "<u4").tobytes()
+                self._older, self._known = self._known, {}
             if len(piece) <= 40:
                 self._known[piece] = found
         return found
@@ -127,7 +134,9 @@ class BytePairColumns:
             ids = np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
-        return encode(text)
+        # Spark would encode again for every use of the ids; it may not repeat what it
+        # takes for non-deterministic.
+        return encode.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text that token ids stand for."""

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.common import ASCII_UPPER, stored, words
@@ -33,6 +33,7 @@ MISSED = 1e-5  # chance that two documents exactly at the threshold share no buc
 BLOCK_DOCUMENTS = 800
 BLOCK_SHINGLES = 2_000_000
 COLUMNS_AT_ONCE = 4096
+DOCUMENTS_AT_ONCE = 500
 
 
 def mix(x: np.ndarray, seed: int) -> np.ndarray:
@@ -80,21 +81,29 @@ def similarity_sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:
     return out.reshape(-1, bins)
 
 
+def bucket_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
+    """For each non-empty set, a key for every band of its sketch."""
+    bins = similarity_sketches(sets, bands * BAND_ROWS).reshape(len(sets), bands, BAND_ROWS)
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), bins.shape[:2])
+    for k in range(BAND_ROWS):
+        keys = mix(keys ^ bins[:, :, k], k)
+    return keys
+
+
 def band_count(percent: int) -> int:
     """Bands needed to miss a pair at the threshold with a chance of at most ``MISSED``."""
     return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_ROWS))
 
 
-def shingled(docs: DataFrame, text: str, width: int, name: str = "shingles") -> DataFrame:
-    """Add the shingle set of a text as ``array<long>``; A-Z count as a-z."""
-    @F.arrow_udf("array<long>")
-    def sets(hashes: pa.Array) -> pa.Array:
-        rows = [shingle_set(h, width) for h in list_rows(hashes)]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.uint64)]).view(np.int64)))
+def word_hashes(text: Column) -> Column:
+    """A hash of each word of a text, with A-Z as a-z."""
+    return F.transform(words(F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())), lambda w: F.xxhash64(w))
 
-    lowered = F.translate(F.col(text), ASCII_UPPER, ASCII_UPPER.lower())
-    return docs.withColumn(name, sets(F.transform(words(lowered), lambda w: F.xxhash64(w))))
+
+def list_column(rows: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of 64-bit values as an ``array<long>`` column."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.uint64)]).view(np.int64)))
 
 
 def signatures(docs: DataFrame, row_id: str, text: str, width: int, percent: int) -> DataFrame:
@@ -103,23 +112,18 @@ def signatures(docs: DataFrame, row_id: str, text: str, width: int, percent: int
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.uint64) for s in list_rows(batch["shingles"])]
-            some = [i for i, s in enumerate(sets) if len(s)]
-            keys = similarity_sketches([sets[i] for i in some], bands * BAND_ROWS).reshape(len(some), bands, BAND_ROWS)
-            mixed = np.broadcast_to(np.arange(bands, dtype=np.uint64), keys.shape[:2])
-            for k in range(BAND_ROWS):
-                mixed = mix(mixed ^ keys[:, :, k], k)
-            counts = np.zeros(len(sets), np.int32)
-            counts[some] = bands
-            ends = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(mixed.ravel().view(np.int64)))],
-                ["doc_id", "n_shingles", "digest", "buckets"])
-
-    sets = shingled(docs.select(F.col(row_id).alias("doc_id"), F.col(text).alias("text")), "text", width)
-    return sets.select("doc_id", "shingles").mapInArrow(sign, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+            for first in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                part = batch.slice(first, DOCUMENTS_AT_ONCE)
+                sets = [shingle_set(h, width) for h in list_rows(part["hashes"])]
+                keys = iter(bucket_keys([s for s in sets if len(s)], bands))
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    list_column([next(keys) if len(s) else s for s in sets])],
+                    ["doc_id", "n_shingles", "digest", "buckets"])
+
+    hashed = docs.select(F.col(row_id).alias("doc_id"), word_hashes(F.col(text)).alias("hashes"))
+    return hashed.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -195,11 +199,11 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, row_id: str, text: str
         F.transform(F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array(own)), other))
     # Clusters have no size bound, so the join shuffles at every size instead of broadcasting small ones.
     texts = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).join(placed.hint("merge"), "id")
-    blocks = (shingled(texts, "text", width).withColumn("block", F.explode(meets))
-              .select("cluster", "block", "id", "shingles"))
+    blocks = (texts.withColumn("hashes", word_hashes(F.col("text"))).withColumn("block", F.explode(meets))
+              .select("cluster", "block", "id", "hashes"))
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, sets = block["id"].to_numpy(), [s.view(np.uint64) for s in list_rows(block["shingles"])]
+        ids, sets = block["id"].to_numpy(), [shingle_set(h, width) for h in list_rows(block["hashes"])]
         found = links_in_block(ids, sets, percent)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
