@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from functools import lru_cache
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -125,13 +125,13 @@ class BytePairColumns:
 
     def encode(self, text: Column) -> Column:
         """Token ids, ``array<int>``."""
-        vocabulary = _on_worker(self._definition)
+        vocabulary = _for_task(self._definition)
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             found = [vocabulary().encode(t.as_py() or "") for t in texts]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            ids = np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int32)
+            ids = np.concatenate([*found, np.empty(0, "<u4")]).view(np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
 
         # Spark would encode again for every use of the ids; it may not repeat what it
@@ -140,7 +140,7 @@ class BytePairColumns:
 
     def decode(self, ids: Column) -> Column:
         """The text that token ids stand for."""
-        vocabulary = _on_worker(self._definition)
+        vocabulary = _for_task(self._definition)
 
         @F.arrow_udf("string")
         def decode(rows: pa.Array) -> pa.Array:
@@ -149,14 +149,16 @@ class BytePairColumns:
         return decode(ids)
 
 
-def _on_worker(definition):
-    """A function that gives the vocabulary, parsed once in each Python worker."""
-    return lambda: _parsed(definition.value)
+def _for_task(definition) -> Callable[[], BytePairVocabulary]:
+    """A function that gives the vocabulary, parsed once in each task and freed with it."""
+    parsed: list[BytePairVocabulary] = []
 
+    def get() -> BytePairVocabulary:
+        if not parsed:
+            parsed.append(BytePairVocabulary(definition.value))
+        return parsed[0]
 
-@lru_cache(maxsize=2)
-def _parsed(definition: str) -> BytePairVocabulary:
-    return BytePairVocabulary(definition)
+    return get
 
 
 def _int_rows(rows: pa.Array):
