@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.common import words
+from postlens.llm.common import join_groups, words
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
@@ -106,6 +106,6 @@ def mix_sources(docs: DataFrame, row_id: str = "doc_id", source: str = "source",
         (F.col("_range") == F.col("_last_range")) & F.coalesce(F.col("_key") <= F.col("_last_key"), F.lit(False)))
     # Without a last range the rest takes the whole source.
     chosen = F.coalesce(chosen, F.lit(True))
-    return (drawn.join(cuts, F.col(source).eqNullSafe(F.col("_source")))
+    return (join_groups(drawn, cuts, F.col(source).eqNullSafe(F.col("_source")), row_id)
             .withColumn("copies", F.col("_passes") + chosen.cast("int"))
             .drop("_source", "_key", "_range", "_passes", "_last_range", "_last_key"))

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import words
+from postlens.llm.common import join_groups, words
 
 SYMBOLS = "#*$%&|<>"
 # Measures with a threshold, and the least distance above the upper quartile at which
@@ -90,7 +90,7 @@ def adaptive_thresholds(measured: DataFrame, lang: str = "lang", source: str = "
     return both.select("_lang", "_source", *[limit(m, least) for m, least in MEASURES.items()])
 
 
-def judge(counted: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+def judge(counted: DataFrame, lang: str = "lang", source: str = "source", row_id: str = "doc_id") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with their text counts.
 
     Null languages and sources are groups like any other. The thresholds come from all
@@ -100,7 +100,8 @@ def judge(counted: DataFrame, lang: str = "lang", source: str = "source") -> Dat
     limits = adaptive_thresholds(measured, lang, source)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     unusual = reduce(or_, [F.col(m) > F.col(f"max_{m}") for m in MEASURES])
-    joined = measured.join(limits, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")))
+    same = F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source"))
+    joined = join_groups(measured, limits, same, row_id)
     return (joined.withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & ~unusual)
             .drop("_lang", "_source", *MEASURES))
