@@ -34,12 +34,7 @@ def epoch_millis_to_ntz(ms: Column) -> Column:
 
 def parse_fields(value: Column) -> Column:
     """The status fields of one raw message as a struct of VARIANT values."""
-    return F.from_json(value, _STATUS_FIELDS)
-
-
-def parse_status(value: Column) -> Column:
-    """Struct of ``post_id, ts, lang, text`` typed from one raw message."""
-    return status_of(parse_fields(value))
+    return F.from_json(value, _STATUS_FIELDS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def status_of(j: Column) -> Column:
@@ -63,12 +58,18 @@ def envelope(text: Column) -> Column:
     return F.to_json(F.array(F.struct(text.alias("tweet"))))
 
 
-def decode_envelope(stored: Column) -> Column:
-    """The ``tweet`` string of an envelope in array or bare-object form, else null."""
-    return envelope_text(F.try_parse_json(stored))
+def parse_envelope(stored: Column) -> Column:
+    """A stored envelope as the first of two array elements (VARIANT).
+
+    The parser ignores what follows a complete value. A closing mark after the envelope
+    shows whether the envelope was all there was.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), stored, F.lit(',"end"]')))
 
 
-def envelope_text(v: Column) -> Column:
-    """The ``tweet`` string of a parsed envelope (VARIANT), else null."""
+def envelope_text(marked: Column) -> Column:
+    """The ``tweet`` string of an envelope from ``parse_envelope``, else null."""
+    whole = (F.try_variant_get(marked, "$[1]", "string") == "end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    v = F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
     tweet = F.coalesce(F.try_variant_get(v, "$[0].tweet", "variant"), F.try_variant_get(v, "$.tweet", "variant"))
     return F.when(F.schema_of_variant(tweet) == "STRING", F.variant_get(tweet, "$", "string"))

@@ -7,8 +7,10 @@ literal is quoted with ``\\Q...\\E`` so that ``c++`` or a quote is plain text.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A match needs ASCII white space or the start of the text before it, and
@@ -41,6 +43,37 @@ def keyword_pattern(keywords: str | Iterable[str], regex: bool = False) -> str:
     return f"{_BEFORE}(?:{'|'.join(alternatives)}){_AFTER}"
 
 
+def pattern_group(pattern: Column) -> Column:
+    """A valid Java pattern as a group of its own.
+
+    A quotation or a comment that is still open at the pattern's end would swallow the
+    closing bracket, so ``\\E`` or a line break ends it first where that is needed.
+    """
+    plain, quoted, commented = (F.concat(F.lit("(?:"), pattern, F.lit(end)) for end in (")", "\\E)", "\n)"))
+    return F.when(is_valid_pattern(plain), plain).when(is_valid_pattern(quoted), quoted).otherwise(commented)
+
+
+def checked_patterns(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
+    """The bounded search patterns of Java regular expressions; an invalid or empty one is an error."""
+    items = _as_list(patterns)
+    rows = spark.createDataFrame([(p,) for p in items], "p string").select(
+        "p", is_valid_pattern(F.col("p")).alias("valid"), bounded_pattern(pattern_group(F.col("p"))).alias("bounded")).collect()
+    for row in rows:
+        if not row["valid"]:
+            raise ValueError(f"not a valid pattern: {row['p']!r}")
+    return [row["bounded"] for row in rows]
+
+
+def any_keyword(text: Column, keywords: Iterable[str]) -> Column:
+    """Whether a text holds any of the literal keywords, bounded.
+
+    A cheap substring test comes first, so the pattern only runs on texts that contain one.
+    """
+    items = literal_terms(keywords)
+    contains = reduce(or_, [F.instr(text, k) > 0 for k in items])
+    return contains & text.rlike(keyword_pattern(items))
+
+
 def term_alternative(term: Column, is_regex: Column) -> Column:
     """One alternative of a search pattern built from a keyword column."""
     quoted = F.concat(
@@ -48,7 +81,7 @@ def term_alternative(term: Column, is_regex: Column) -> Column:
         F.replace(term, F.lit("\\E"), F.lit("\\E\\\\E\\Q")),
         F.lit("\\E"),
     )
-    return F.when(is_regex, F.concat(F.lit("(?:"), term, F.lit(")"))).otherwise(quoted)
+    return F.when(is_regex, pattern_group(term)).otherwise(quoted)
 
 
 def bounded_pattern(alternatives: Column) -> Column:
@@ -65,7 +98,3 @@ def is_valid_pattern(pattern: Column) -> Column:
 def literal_terms(keywords: str | Iterable[str]) -> list[str]:
     """Distinct literal keywords, validated."""
     return list(dict.fromkeys(_as_list(keywords)))
-
-
-def has_whitespace(term: str) -> bool:
-    return any(c in " \t\n\x0b\x0c\r" for c in term)

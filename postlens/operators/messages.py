@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.functions.dates import utc_date
-from postlens.functions.json import envelope, envelope_text, parse_fields, status_of
+from postlens.functions.json import envelope, envelope_text, parse_envelope, parse_fields, status_of
 
 
 def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:
@@ -125,7 +125,7 @@ def day_shares(per_author: DataFrame) -> DataFrame:
 
 
 def heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
-    """Authors whose share of all authored messages is above ``max_share``.
+    """Authors whose share of all authored messages is above ``max_share``: ``messages, share``.
 
     Shares add up to one, so at most ``floor(1 / max_share)`` authors pass: the
     result is small whatever the feed's size and may be broadcast.
@@ -135,7 +135,8 @@ def heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
     per_author = (raw.filter(F.col("author").isNotNull())
                   .groupBy("author").agg(F.count(F.lit(1)).alias("messages")))
     total = raw.agg(F.count("author")).scalar()
-    return per_author.filter(F.col("messages") > F.lit(max_share) * total).select("author")
+    share = F.col("messages") / total
+    return per_author.filter(share > F.lit(max_share)).select("author", "messages", share.alias("share"))
 
 
 def without_heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
@@ -144,7 +145,7 @@ def without_heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
     Messages without an author (notices) stay; the ingest rules drop them later.
     """
     heavy = heavy_authors(raw, max_share)
-    return raw.join(F.broadcast(heavy), "author", "left_anti")
+    return raw.join(F.broadcast(heavy.select("author")), "author", "left_anti")
 
 
 def to_envelope(posts: DataFrame) -> DataFrame:
@@ -155,6 +156,6 @@ def to_envelope(posts: DataFrame) -> DataFrame:
 def from_envelope(records: DataFrame, column: str = "text") -> DataFrame:
     """Replace ``column`` by the post text decoded from its envelope, or null."""
     others = [c for c in records.columns if c != column]
-    once = parsed_once(records, F.try_parse_json(F.col(column)), "_envelope", others)
+    once = parsed_once(records, parse_envelope(F.col(column)), "_envelope", others)
     decoded = once.select(*others, envelope_text(F.col("_envelope")).alias(column))
     return decoded.select(*records.columns)

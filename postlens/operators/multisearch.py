@@ -1,22 +1,14 @@
-"""Many searches against one set of posts, in one distributed plan.
+"""Many keywords against one set of posts, in one distributed plan.
 
-A search is a set of terms (literal keywords or Java patterns) with an optional
-range of days. The searches are joined to the posts instead of being run one
-after another:
+Each distinct keyword meets the posts once, however many searches ask for it:
 
-* A literal term without white space matches exactly when it equals one of the
-  post's white-space tokens. Posts are exploded to their distinct tokens and
-  joined to the terms on (day, token): a hash lookup per token, no regex.
-* A literal phrase matches only if each of its words is a token of the post, so
-  its first word finds the candidates the same way; the bounded regex confirms.
-* A pattern term, or a literal of white space only, has no such key. It is
-  tried on every post of the search's days, joined on day with the pattern as
-  the join condition; searches without days are tried on every post.
-
-The term side is broadcast when its row count and an upper bound of its size
-(rows times the widest row) are under limits checked before planning; above it, the joins shuffle, with a salt on the posts so one
-busy day (or the whole table, for searches without days) is spread over many
-tasks.
+* A literal keyword without white space matches exactly when it equals one of the
+  post's white-space tokens. Posts are exploded to their distinct tokens and joined
+  to the keywords on the token: a hash lookup per token, no regular expression.
+* A literal phrase matches only if each of its words is a token of the post, so its
+  first word finds the candidates the same way; the bounded pattern confirms.
+* A pattern, or a literal of white space only, has no such key. It is tried on every
+  post, with the pattern as the join condition.
 """
 
 from __future__ import annotations
@@ -29,104 +21,27 @@ from pyspark.sql import functions as F
 from postlens.functions import text as T
 from postlens.functions.match import bounded_pattern, term_alternative
 
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-_FIXED_BYTES = 16
-DAY_SALTS = 32
-
 _WS = "[ \\t\\n\\x0B\\f\\r]"
 
 
-def _sized(df: DataFrame, limit: int, byte_limit: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool]:
-    """``df`` marked for broadcast when it is proven small, with the verdict.
-
-    One aggregate measures the row count and the widest value of each string
-    column; rows times the widest row bounds the size from above.
-    """
-    strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-    measures = [F.count(F.lit(1)).alias("_rows")]
-    measures += [F.coalesce(F.max(F.octet_length(F.col(c))), F.lit(0)).alias(f"_w{i}")
-                 for i, c in enumerate(strings)]
-    m = df.agg(*measures).first()
-    width = sum(m[f"_w{i}"] for i in range(len(strings))) + _FIXED_BYTES * len(df.columns)
-    small = m["_rows"] <= limit and m["_rows"] * width <= byte_limit
-    return (F.broadcast(df), True) if small else (df, False)
-
-
-def _with_days(terms: DataFrame) -> DataFrame:
-    day = F.explode(F.sequence(F.col("first_day"), F.col("last_day")))
-    return terms.withColumn("day", day)
-
-
-def match_searches(posts: DataFrame, terms: DataFrame, keys: Sequence[str], dedupe: bool,
-                   post_columns: Sequence[str] = ("post_id", "ts", "day", "text"),
-                   broadcast_limit: int = BROADCAST_ROW_LIMIT, salts: int = DAY_SALTS) -> DataFrame:
-    """Rows of ``posts`` matched by each search, with the search ``keys`` added.
+def match_terms(posts: DataFrame, terms: DataFrame, post_columns: Sequence[str] = ("day", "text")) -> DataFrame:
+    """Rows of ``posts`` matched by each distinct row of ``terms``.
 
-    ``terms`` has the ``keys``, ``term``, ``is_regex`` and, when the searches
-    are bounded in time, ``first_day`` and ``last_day``; every term must be a
-    valid, non-empty keyword or pattern. A post appears once per search when
-    ``dedupe`` is set (searches of several terms), however many terms match.
+    ``terms`` has ``term`` and ``is_regex``; every term must be a valid, non-empty
+    keyword or pattern. The result has both columns before ``post_columns``; a post
+    appears once per term that it matches.
     """
-    keys = list(keys)
     post_columns = list(post_columns)
-    bounded = "first_day" in terms.columns
-    terms = terms.withColumn(
-        "_pattern", bounded_pattern(term_alternative(F.col("term"), F.col("is_regex"))))
+    pattern = bounded_pattern(term_alternative(F.col("term"), F.col("is_regex")))
     words = F.filter(F.split(F.col("term"), _WS + "+"), lambda w: w != F.lit(""))
-    terms = terms.withColumn("_key", F.when(~F.col("is_regex"), F.get(words, 0)))
-    keyed = terms.filter(F.col("_key").isNotNull())
-    pattern = terms.filter(F.col("_key").isNull())
-
-    if bounded:
-        span = terms.agg(F.min("first_day").alias("lo"), F.max("last_day").alias("hi")).first()
-        if span["lo"] is None:
-            return posts.sparkSession.createDataFrame([], _result_schema(posts, terms, keys, post_columns))
-        posts = posts.filter(F.col("day").between(F.lit(span["lo"]), F.lit(span["hi"])))
-    posts = posts.withColumn("_row", F.monotonically_increasing_id())
-    day_range = ["first_day", "last_day"] if bounded else []
+    terms = terms.select("term", "is_regex").distinct().select(
+        "*", pattern.alias("_pattern"), F.when(~F.col("is_regex"), F.get(words, 0)).alias("_key"))
 
-    # Literal terms: a single word matches exactly when it equals a token of the
-    # post; a phrase's first word finds candidates and the bounded pattern confirms.
-    token_keys = ["day", "_key"] if bounded else ["_key"]
+    keyed = terms.filter(F.col("_key").isNotNull())
     tokens = posts.select("*", F.explode(F.array_distinct(T.split_tokens(F.col("text")))).alias("_key"))
-    check = F.when(F.col("term").rlike(_WS), F.col("_pattern"))
-    keyed_side = keyed.select(*keys, *day_range, "_key", check.alias("_check"))
-    if bounded:
-        keyed_side = _with_days(keyed_side).drop(*day_range)
-    keyed_side, _ = _sized(keyed_side, broadcast_limit)
-    by_token = (tokens.join(keyed_side, on=token_keys)
-                .filter(F.col("_check").isNull() | F.regexp_like(F.col("text"), F.col("_check")))
-                .select(*keys, *post_columns, "_row"))
-
-    # Patterns: tried on every post of the search's days. The pattern test is
-    # the join condition, so only matching pairs leave the join.
-    pattern_side = pattern.select(*keys, *day_range, "_pattern")
-    if bounded:
-        pattern_side = _with_days(pattern_side).drop(*day_range)
-    pattern_side, small = _sized(pattern_side, broadcast_limit)
-    p, q = posts, pattern_side
-    if not small:
-        # Spread each day (or the whole table) over salted buckets of posts,
-        # with every bucket meeting all of that day's patterns.
-        p = p.withColumn("_salt", F.pmod(F.xxhash64("_row"), F.lit(salts)))
-        q = q.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    p, q = p.alias("p"), q.alias("q")
-    cond = F.regexp_like(F.col("p.text"), F.col("q._pattern"))
-    if bounded:
-        cond = cond & (F.col("p.day") == F.col("q.day"))
-    if not small:
-        cond = cond & (F.col("p._salt") == F.col("q._salt"))
-    by_pattern = (p.join(q, cond)
-                  .select(*[F.col(f"q.{k}") for k in keys], *[F.col(f"p.{c}") for c in post_columns], F.col("p._row")))
-
-    matched = by_token.unionByName(by_pattern)
-    if dedupe:
-        matched = matched.dropDuplicates([*keys, "_row"])
-    return matched.drop("_row")
-
-
-def _result_schema(posts: DataFrame, terms: DataFrame, keys, post_columns):
-    fields = [terms.schema[k] for k in keys] + [posts.schema[c] for c in post_columns]
-    from pyspark.sql.types import StructType
-    return StructType(fields)
+    confirmed = ~F.col("term").rlike(_WS) | F.regexp_like(F.col("text"), F.col("_pattern"))
+    by_token = tokens.join(keyed, "_key").filter(confirmed)
+    patterns = terms.filter(F.col("_key").isNull())
+    by_pattern = posts.join(patterns, F.regexp_like(F.col("text"), F.col("_pattern")))
+    columns = ["term", "is_regex", *post_columns]
+    return by_token.select(columns).unionByName(by_pattern.select(columns))

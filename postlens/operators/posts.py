@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.functions.dates import lookback_range
-from postlens.functions.match import keyword_pattern, literal_terms
+from postlens.functions.match import any_keyword, checked_patterns
 
 
 def filter_language(posts: DataFrame, languages: Iterable[str] = ("en",)) -> DataFrame:
@@ -32,29 +34,16 @@ def lookback(posts: DataFrame, interval: str | None = "Last 24h",
     return posts.filter(F.col("day").between(F.lit(first), F.lit(last)))
 
 
-def lookback_n_days(posts: DataFrame, days: int, as_of: dt.date | str | None = None) -> DataFrame:
-    """Keep posts of the ``days`` calendar days ending at ``as_of``."""
-    label = {1: "Last 24h", 3: "Last 3 days", 7: "Last week"}[days]
-    return lookback(posts, label, as_of)
-
-
 def match_any(posts: DataFrame, keywords: str | Iterable[str], regex: bool = False,
               column: str = "text") -> DataFrame:
     """Keep rows whose text contains any keyword bounded by white space or the text's edges.
 
-    Literal keywords first pass a cheap substring test, so the regular
-    expression only runs on rows that contain one of them.
+    With ``regex`` the keywords are Java regular expressions; an invalid one is an error.
     """
-    pattern = keyword_pattern(keywords, regex)
     text = F.col(column)
-    cond = text.rlike(pattern)
-    if not regex:
-        contains = None
-        for k in literal_terms(keywords):
-            c = F.instr(text, k) > 0
-            contains = c if contains is None else (contains | c)
-        cond = contains & cond
-    return posts.filter(cond)
+    if regex:
+        return posts.filter(reduce(or_, [text.rlike(p) for p in checked_patterns(posts.sparkSession, keywords)]))
+    return posts.filter(any_keyword(text, keywords))
 
 
 def match_keyword(posts: DataFrame, keyword: str, column: str = "text") -> DataFrame:

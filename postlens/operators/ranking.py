@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from postlens.session import checkpoint_root
 
-OFFSET_BROADCAST_ROWS = 1_000_000
-
 
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                 name: str = "rank") -> DataFrame:
@@ -40,11 +38,6 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     spans = spans.drop("_n")
-    # At most one row per group and partition. Without groups that is bounded by
-    # the partition count at any scale; with groups it is counted first, and
-    # broadcast only under the limit so the ranked rows are not shuffled again.
-    if not groups or spans.count() <= OFFSET_BROADCAST_ROWS:
-        spans = F.broadcast(spans)
     keys = [*groups, "_part"]
     joined = located.join(spans, on=keys, how="inner")
     rank = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")

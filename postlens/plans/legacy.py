@@ -13,7 +13,7 @@ from postlens.functions.text import clean_for_display
 from postlens.operators.posts import match_any
 from postlens.plans import search as S
 from postlens.plans.report import TopicReport, report_sections
-from postlens.plans.requests import request_matches, runnable_requests
+from postlens.plans.requests import request_reports
 from postlens.sources.archive import select_day_prefixes
 
 
@@ -52,7 +52,4 @@ def legacy_topic_report(envelopes: DataFrame, keyword: S.Keywords, interval: str
 
 def legacy_request_reports(envelopes: DataFrame, requests: DataFrame) -> DataFrame:
     """The topic report of every runnable request, answered from the envelope archive."""
-    posts = migrate_envelope_archive(envelopes)
-    matches = request_matches(posts, requests, post_columns=("object_key", "row_index", "day", "text"))
-    searches = runnable_requests(requests).select("request_id")
-    return report_sections(matches, searches, ["request_id"])
+    return request_reports(migrate_envelope_archive(envelopes), requests)

@@ -35,28 +35,39 @@ def _items(tokens):
     )
 
 
-def report_sections(matches: DataFrame, searches: DataFrame, keys: Sequence[str] = (),
+def count_items(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Occurrences of each section's tokens per value of ``keys``: ``section, token, n``."""
+    items = matches.select(*keys, F.explode(_items(T.counting_tokens(F.col("text")))).alias("i"))
+    return (items.groupBy(*keys, F.col("i.section").alias("section"), F.col("i.token").alias("token"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def ranked_sections(counts: DataFrame, searches: DataFrame, keys: Sequence[str] = (),
                     mention_limit: int = MENTION_LIMIT) -> DataFrame:
-    """Report rows per search key: ``section, rank, token, occurrences``.
+    """Report rows per search key from counted items: ``section, rank, token, occurrences``.
 
     ``searches`` holds one row per search to report on (its ``keys``), so a
     search without matches still gets ``matches`` 0 and ``retweets`` 0.
     """
     keys = list(keys)
-    items = matches.select(*keys, F.explode(_items(T.counting_tokens(F.col("text")))).alias("i"), F.lit(1).alias("n"))
     zero = F.array(
         F.struct(F.lit("matches").alias("section"), F.lit(None).cast("string").alias("token")),
         F.struct(F.lit("retweets").alias("section"), F.lit("RT").alias("token")),
     )
-    zeros = searches.select(*keys, F.explode(zero).alias("i"), F.lit(0).alias("n"))
-    counts = (items.unionByName(zeros)
-              .groupBy(*keys, F.col("i.section").alias("section"), F.col("i.token").alias("token"))
-              .agg(F.sum("n").cast("bigint").alias("occurrences")))
+    zeros = searches.select(*keys, F.explode(zero).alias("i")).select(*keys, "i.*", F.lit(0).cast("bigint").alias("n"))
+    counts = (counts.select(*keys, "section", "token", "n").unionByName(zeros)
+              .groupBy(*keys, "section", "token").agg(F.sum("n").alias("occurrences")))
     ranked = rank_within(counts, [*keys, "section"], by_count_then_token())
     kept = ranked.filter((F.col("section") != F.lit("mentions")) | (F.col("rank") <= F.lit(mention_limit)))
     return kept.select(*keys, "section", "rank", "token", "occurrences")
 
 
+def report_sections(matches: DataFrame, searches: DataFrame, keys: Sequence[str] = (),
+                    mention_limit: int = MENTION_LIMIT) -> DataFrame:
+    """Report rows of each search's match set; see ``ranked_sections``."""
+    return ranked_sections(count_items(matches, list(keys)), searches, keys, mention_limit)
+
+
 @dataclass
 class TopicReport:
     """A search's report: the sections, the cleaned listing and the chart rows."""

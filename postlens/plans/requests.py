@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import lookback_offset, utc_date
-from postlens.functions.match import bounded_pattern, is_valid_pattern, term_alternative
-from postlens.operators.multisearch import match_searches
-from postlens.plans.report import report_sections
+from postlens.functions.match import is_valid_pattern
+from postlens.operators.multisearch import match_terms
+from postlens.plans.report import count_items, ranked_sections
 
 OK = "ok"
 EMPTY = "empty"
@@ -22,8 +22,7 @@ def request_status() -> Column:
     engine that later runs them.
     """
     keyword = F.col("keyword")
-    pattern = bounded_pattern(term_alternative(keyword, F.lit(True)))
-    valid = is_valid_pattern(keyword) & is_valid_pattern(pattern)
+    valid = is_valid_pattern(keyword)
     return (F.when(keyword.isNull() | (F.length(keyword) == 0), F.lit(EMPTY))
             .when(F.col("is_regex") & ~valid, F.lit(INVALID_PATTERN))
             .otherwise(F.lit(OK)))
@@ -57,29 +56,35 @@ def runnable_requests(requests: DataFrame) -> DataFrame:
         first.alias("first_day"), last.alias("last_day"))
 
 
-def request_matches(posts: DataFrame, requests: DataFrame,
-                    post_columns=("post_id", "ts", "day", "text")) -> DataFrame:
-    """Each runnable request's match set over ``posts``, with ``request_id``."""
-    terms = runnable_requests(requests)
-    return match_searches(posts, terms, ["request_id"], dedupe=False, post_columns=post_columns)
+def keyword_matches(posts: DataFrame, runnable: DataFrame) -> DataFrame:
+    """The posts that each distinct keyword matches, on the days that any request searches."""
+    days = runnable.select(F.explode(F.sequence("first_day", "last_day")).alias("day")).distinct()
+    return match_terms(posts.select("day", "text").join(days, "day", "left_semi"), runnable)
+
+
+def for_each_request(counts: DataFrame, runnable: DataFrame) -> DataFrame:
+    """Counts per keyword and day, given to each request for the days of its lookback."""
+    asked = runnable.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
+    return asked.join(counts, ["term", "is_regex", "day"])
 
 
 def request_reports(posts: DataFrame, requests: DataFrame) -> DataFrame:
     """The topic report of every runnable request, with ``request_id``.
 
-    ``posts`` are English, emoji-free posts (any days); each request reads the
-    days of its own lookback.
+    ``posts`` are English, emoji-free posts (any days); each request reads the days of
+    its own lookback. Tokens are counted once per keyword and day, so requests that
+    repeat a keyword only add these small counts up again.
     """
-    matches = request_matches(posts, requests)
-    searches = runnable_requests(requests).select("request_id")
-    return report_sections(matches, searches, ["request_id"])
+    runnable = runnable_requests(requests)
+    counts = count_items(keyword_matches(posts, runnable), ["term", "is_regex", "day"])
+    return ranked_sections(for_each_request(counts, runnable), runnable.select("request_id"), ["request_id"])
 
 
 def request_match_counts(posts: DataFrame, requests: DataFrame) -> DataFrame:
     """Match count per request; null for requests that cannot run."""
-    matches = request_matches(posts, requests, post_columns=("day",))
-    counts = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    status = validate_requests(requests)
-    joined = status.join(counts, "request_id", "left")
-    matches_col = F.when(F.col("status") == F.lit(OK), F.coalesce(F.col("n"), F.lit(0))).cast("bigint")
-    return joined.select("request_id", matches_col.alias("matches"))
+    runnable = runnable_requests(requests)
+    daily = keyword_matches(posts, runnable).groupBy("term", "is_regex", "day").agg(F.count(F.lit(1)).alias("n"))
+    counts = for_each_request(daily, runnable).groupBy("request_id").agg(F.sum("n").alias("n"))
+    joined = validate_requests(requests).join(counts, "request_id", "left")
+    matches = F.when(F.col("status") == F.lit(OK), F.coalesce(F.col("n"), F.lit(0))).cast("bigint")
+    return joined.select("request_id", matches.alias("matches"))

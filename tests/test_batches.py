@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from postlens import jobs
 from postlens.functions.dates import lookback_range
 from postlens.functions.match import keyword_pattern
-from postlens.operators.multisearch import match_searches
+from postlens.operators.multisearch import match_terms
+from postlens.operators.posts import match_regex
 from postlens.plans import report, watchlist
+from postlens.plans.requests import validate_requests
 from postlens.sources.tables import read_table
 
 from .compare import spark_rows
@@ -171,13 +173,34 @@ def test_watch_list_with_empty_term_fails(spark):
         watchlist.daily_topic_volume(posts, terms)
 
 
-def test_search_posts_result_unchanged_by_plan_choice(spark):
-    """The broadcast and the salted shuffle paths of a batched search agree."""
-    folder = data_dir("odd")
-    posts = english(spark, folder).select("post_id", "ts", "day", "text")
-    terms = spark.createDataFrame(
-        [("a", "orbit|lumen", True), ("a", "orbit", False), ("b", "harbor lights", False), ("c", "emb[e3]r", True)],
-        "topic string, term string, is_regex boolean")
-    _, small = spark_rows(match_searches(posts, terms, ["topic"], dedupe=True))
-    _, large = spark_rows(match_searches(posts, terms, ["topic"], dedupe=True, broadcast_limit=0, salts=4))
-    assert small == large and sum(small.values()) > 0
+def test_topics_of_shuffled_posts(spark):
+    """A post counts once per topic however the posts are spread over tasks."""
+    folder = data_dir("sf0.01")
+    terms = read_table(spark, folder, "topic_terms")
+    posts = english(spark, folder)
+    _, want = spark_rows(watchlist.daily_topic_volume(posts.persist(), terms))
+    posts.unpersist()
+    _, got = spark_rows(watchlist.daily_topic_volume(english(spark, folder).repartition("day"), terms))
+    assert got == want and sum(want.values()) > 0
+
+
+def test_each_distinct_keyword_is_matched_once(spark):
+    posts = spark.createDataFrame([(dt.date(2024, 1, 1), "orbit harbor lights"), (dt.date(2024, 1, 1), "ember orbit")],
+                                  "day date, text string")
+    terms = [("orbit", False), ("harbor lights", False), ("emb[e3]r", True), ("lights harbor", False)]
+    once = spark.createDataFrame(terms, "term string, is_regex boolean")
+    _, want = spark_rows(match_terms(posts, once))
+    _, got = spark_rows(match_terms(posts, once.unionByName(once).unionByName(once)))
+    assert got == want and sum(want.values()) == 4
+
+
+@pytest.mark.parametrize("pattern, found", [("\\Qorbit", 1), ("(?x)orbit #note", 1), ("orbit|ember", 1), ("a)|(?:b", None), ("(x", None)])
+def test_a_pattern_is_judged_by_itself(spark, pattern, found):
+    posts = spark.createDataFrame([(dt.date(2024, 1, 1), "an orbit b"), (dt.date(2024, 1, 1), "orbital")], "day date, text string")
+    requests = spark.createDataFrame([(1, pattern, True)], "request_id bigint, keyword string, is_regex boolean")
+    assert validate_requests(requests).first()["status"] == ("ok" if found else "invalid_pattern")
+    if found is None:
+        with pytest.raises(ValueError):
+            match_regex(posts, pattern)
+    else:
+        assert match_regex(posts, pattern).count() == found
