@@ -33,5 +33,5 @@ def join_groups(df: DataFrame, groups: DataFrame, same: Column, row_id: str, sal
     ``same`` states when a row belongs to a group. ``groups`` has one row per group.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), row_id), F.lit(salts)))
-    copies = groups.withColumn("_salt_of_group", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+    copies = groups.withColumn("_salt_of_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return salted.join(copies, same & (F.col("_salt") == F.col("_salt_of_group"))).drop("_salt", "_salt_of_group")
