@@ -19,14 +19,16 @@ from postlens.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents below their language's toxicity threshold."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(root, "labels")))
-    return toxicity.score_toxicity(docs, model).where(~F.col("toxic")).select(docs.columns)
+    return docs.where(toxicity.toxicity_score(spark, model, F.col("text")) < toxicity.language_threshold(model, F.col("lang")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near duplicates (five-word shingles, 80%)."""
+    """The first document of each group of near duplicates (five-word shingles, 80%).
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,9 +38,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them: some not at all, some up to three times."""
-    sized = docs.withColumns({"_size": mixing.word_count(F.col("text")), "_weight": mixing.text_weight(F.col("text"))})
-    mixed = mixing.mix_sources(sized, size="_size", weight="_weight")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    text = F.col("text")
+    sized = docs.select("doc_id", "source", mixing.word_count(text).alias("size"), mixing.text_weight(text).alias("weight"),
+                        F.struct(*docs.columns).alias("document"))
+    mixed = mixing.mix_sources(sized)
+    return mixed.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

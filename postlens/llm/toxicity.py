@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASHES = 1 << 22
@@ -202,20 +202,26 @@ def list_rows(lists: pa.ListArray | pa.ChunkedArray) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
 
 
-def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame:
-    """Add ``score`` and ``toxic`` (boolean, by the language's threshold) for each whole text.
-
-    Null and empty texts score as a text without known words. Rows of languages that
-    were not calibrated, null included, use ``THRESHOLD``.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity_score(spark: SparkSession, model: ConvolutionalClassifier, text: Column) -> Column:
+    """Score from 0 to 1 of each whole text; null and empty ones score as texts without known words."""
+    sent = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(hashes: pa.Array) -> pa.Array:
         return pa.array(sent.value.score(list_rows(hashes)))
 
+    return score(word_hashes(text))
+
+
+def language_threshold(model: ConvolutionalClassifier, lang: Column) -> Column:
+    """The calibrated threshold of a language; ``THRESHOLD`` for others, null included."""
     threshold = F.lit(THRESHOLD)
-    for lang, value in model.thresholds.items():
-        threshold = F.when(F.col("lang").eqNullSafe(F.lit(lang)), F.lit(value)).otherwise(threshold)
-    return (docs.withColumn("score", score(word_hashes(F.col("text"))))
-            .withColumn("toxic", F.col("score") >= threshold))
+    for name, value in model.thresholds.items():
+        threshold = F.when(lang.eqNullSafe(F.lit(name)), F.lit(value)).otherwise(threshold)
+    return threshold
+
+
+def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame:
+    """Add ``score`` and ``toxic`` (boolean, by the language's threshold); columns of these names are replaced."""
+    return (docs.withColumn("score", toxicity_score(docs.sparkSession, model, F.col("text")))
+            .withColumn("toxic", F.col("score") >= language_threshold(model, F.col("lang"))))

@@ -130,13 +130,14 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 def search_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` highest inner products of each query with all other rows.
 
-    ``vectors`` has ``vec_id`` and ``vector`` (integers). Null vectors take no part. A
-    row is never its own candidate, nor are rows that repeat its id. Vectors of another
-    length than the query's are no candidates. Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``, with ties to the smaller id; fewer than ``k`` rows where
+    ``vectors`` has ``vec_id`` and ``vector`` (integers). Rows with a null in either take
+    no part. A row is never its own candidate, nor are rows that repeat its id. Vectors of
+    another length than the query's are no candidates. Returns ``query_id``, ``rank`` from
+    1, ``vec_id`` and ``score``, with ties to the smaller id; fewer than ``k`` rows where
     there are fewer candidates, and none for an empty table. Every score must fit 64 bits.
     """
-    usable = vectors.where(F.col("vector").isNotNull()).select("vec_id", "vector", F.size("vector").alias("length"), is_query.alias("_query"))
+    usable = vectors.dropna(subset=["vec_id", "vector"]).select(
+        "vec_id", "vector", F.size("vector").alias("length"), is_query.alias("_query"))
     usable = stored(usable, "vectors")
     rows, queries = usable.agg(F.count(F.lit(1)), F.count_if("_query")).first()
     shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-queries // BLOCK_QUERIES))
