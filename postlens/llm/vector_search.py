@@ -143,7 +143,8 @@ def search_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-queries // BLOCK_QUERIES))
     dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     base = dealt.select("vec_id", "vector", "length", "shard")
-    asked = (dealt.where("_query").select("vec_id", "vector", "length", "shard")
+    # Aliases tell the queries' columns from those of the vectors that they meet.
+    asked = (dealt.where("_query").select(*[F.col(c).alias(c) for c in base.columns])
              .withColumn("block", F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks)).cast("int")))
 
     # At home: a shard's own queries.
