@@ -133,7 +133,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) -> Po
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("_good", "doc_id", text_features(F.col("text")).alias("features"))
             .toArrow().sort_by([("_good", "ascending"), ("doc_id", "ascending")]))
-    features = np.array(rows["features"].to_pylist(), float).reshape(len(rows), -1)
+    features = np.array(rows["features"].to_pylist(), float).reshape(len(rows), -1 if len(rows) else 1)
     good = rows["_good"].to_numpy()
     return fit_classifier(features[good], features[~good])
 
