@@ -48,9 +48,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, with whether they decode to the text again."""
     columns = bpe.BytePairColumns(spark, vocabulary_path())
-    encoded = docs.select("doc_id", "lang", "source", "text", columns.encode(F.col("text")).alias("ids"))
-    same = columns.decode(F.col("ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    encoded = docs.select("doc_id", "lang", "source", "text", columns.round_trip(F.col("text")).alias("_coded"))
+    same = F.col("_coded.text") == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "lang", "source", "_coded.ids", F.size("_coded.ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

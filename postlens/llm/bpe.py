@@ -9,7 +9,6 @@ vocabulary's byte strings.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
@@ -129,15 +128,30 @@ class BytePairColumns:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            found = [vocabulary().encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            ids = np.concatenate([*found, np.empty(0, "<u4")]).view(np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+            return _id_lists([vocabulary().encode(t.as_py() or "") for t in texts])
 
         # Spark would encode again for every use of the ids; it may not repeat what it
         # takes for non-deterministic.
         return encode.asNondeterministic()(text)
 
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """A struct of the token ``ids`` and the ``text`` that they decode to.
+
+        Both come from one Python worker per task, which takes half the memory of an
+        encoding and a decoding step in turn. With ``packed`` the ids are binary:
+        little-endian unsigned 32-bit integers, one after the other.
+        """
+        vocabulary = _for_task(self._definition)
+
+        @F.arrow_udf(f"struct<ids:{'binary' if packed else 'array<int>'},text:string>")
+        def both(texts: pa.Array) -> pa.Array:
+            found = [vocabulary().encode(t.as_py() or "") for t in texts]
+            decoded = pa.array([vocabulary().decode(ids) for ids in found], pa.string())
+            ids = pa.array([i.tobytes() for i in found], pa.binary()) if packed else _id_lists(found)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+        return both.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The text that token ids stand for."""
         vocabulary = _for_task(self._definition)
@@ -161,17 +175,14 @@ def _for_task(definition) -> Callable[[], BytePairVocabulary]:
     return get
 
 
+def _id_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    ids = np.concatenate([*rows, np.empty(0, "<u4")]).view(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+
+
 def _int_rows(rows: pa.Array):
     """The rows of a list array as numpy arrays; a null row is empty."""
     for row in rows:
         values = row.values
         yield np.empty(0, np.int32) if values is None else values.to_numpy(zero_copy_only=False)
-
-
-def digest_ids(ids: Column) -> Column:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers, lowercase hex."""
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(a.astype("<u4").tobytes()).hexdigest() for a in _int_rows(rows)], pa.string())
-
-    return digest(ids)

@@ -48,9 +48,9 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     columns = bpe.BytePairColumns(spark, vocabulary_path())
-    encoded = _table(spark, root, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.digest_ids(F.col("ids")).alias("ids_sha256"),
-                          F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    encoded = _table(spark, root, "documents").select("doc_id", columns.round_trip(F.col("text"), packed=True).alias("_coded"))
+    return encoded.select("doc_id", F.floor(F.octet_length("_coded.ids") / 4).alias("n_tokens"),
+                          F.sha2("_coded.ids", 256).alias("ids_sha256"), F.sha2("_coded.text", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
