@@ -17,7 +17,7 @@ _MIN_MILLIS = -62135596800000
 _MAX_MILLIS = 253402300799999
 
 
-def _string_field(v: Column) -> Column:
+def string_field(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
@@ -32,15 +32,38 @@ def epoch_millis_to_ntz(ms: Column) -> Column:
     return F.when(in_range, F.timestamp_add("MILLISECOND", ms, epoch))
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_fields(value: Column) -> Column:
     """The status fields of one raw message as a struct of VARIANT values."""
-    return F.from_json(value, _STATUS_FIELDS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.from_json(value, _STATUS_FIELDS, _STRICT)
+
+
+def parse_notice_fields(value: Column) -> Column:
+    """The fields that tell posts from notices, with ``malformed`` set where parsing failed."""
+    return F.from_json(value, "lang VARIANT, text VARIANT, delete VARIANT, limit VARIANT, malformed STRING",
+                       _STRICT | {"columnNameOfCorruptRecord": "malformed"})
+
+
+def starts_with_object(value: Column, fields: Column) -> Column:
+    """Whether a message parsed by ``parse_notice_fields`` starts with a complete JSON object."""
+    return F.coalesce(value.rlike(r"^[ \t\r\n]*\{") & fields.isNotNull() & fields["malformed"].isNull(), F.lit(False))
+
+
+def is_object(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
+def deleted_id(delete: Column) -> Column:
+    """The integer at ``status.id`` of a deletion notice's ``delete`` field, else null."""
+    return _integral_field(F.try_variant_get(delete, "$.status.id", "variant"))
 
 
 def status_of(j: Column) -> Column:
     """Struct of ``post_id, ts, lang, text`` typed from parsed status fields."""
     ts_v = j["timestamp_ms"]
-    ts_text = _string_field(ts_v)
+    ts_text = string_field(ts_v)
     millis = F.coalesce(
         F.when(ts_text.rlike("^[0-9]+$"), ts_text.try_cast("bigint")),
         _integral_field(ts_v),
@@ -48,8 +71,8 @@ def status_of(j: Column) -> Column:
     return F.struct(
         _integral_field(j["id"]).alias("post_id"),
         epoch_millis_to_ntz(millis).alias("ts"),
-        _string_field(j["lang"]).alias("lang"),
-        _string_field(j["text"]).alias("text"),
+        string_field(j["lang"]).alias("lang"),
+        string_field(j["text"]).alias("text"),
     )
 
 

@@ -20,7 +20,7 @@ from postlens.operators import messages as M
 from postlens.operators import posts as P
 from postlens.operators import tokens as K
 from postlens.operators.ranking import rank_counts as rank_token_counts
-from postlens.plans import intervals, legacy, report, requests, search, trends, watchlist
+from postlens.plans import influence, intervals, legacy, report, requests, search, trends, watchlist
 from postlens.session import work_folder
 from postlens.sources import archive as A
 from postlens.sources import records as R
@@ -125,6 +125,21 @@ def write_archive(spark: SparkSession, root: str) -> DataFrame:
     return A.scan_archive(spark, out)
 
 
+def archive_without_replays(spark: SparkSession, root: str) -> DataFrame:
+    """Write each archive post once to a fresh archive, so that replays no longer inflate reports."""
+    out = work_folder(spark, "without-replays")
+    A.write_archive(P.without_replays(_archive(spark, root)), out)
+    return A.scan_archive(spark, out)
+
+
+def purge_deleted_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the archive without posts that the feed reported as deleted to a fresh archive."""
+    out = work_folder(spark, "without-deleted")
+    deleted = M.deleted_post_ids(read_table(spark, root, "status_stream"))
+    A.write_archive(P.without_deleted(_archive(spark, root), deleted), out)
+    return A.scan_archive(spark, out)
+
+
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """Build a day-partitioned archive from the post table and scan it with the declared schema."""
     return write_archive(spark, root)
@@ -306,6 +321,11 @@ def daily_topic_volume(spark: SparkSession, root: str) -> DataFrame:
     return watchlist.daily_topic_volume(posts, read_table(spark, root, "topic_terms"))
 
 
+def watch_term_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags that each watched topic's posts use more than others do, as candidates for its terms."""
+    return watchlist.watch_term_suggestions(_english(_archive(spark, root)), read_table(spark, root, "topic_terms"))
+
+
 def daily_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     return watchlist.daily_hashtag_counts(_english(_archive(spark, root)))
 
@@ -326,6 +346,23 @@ def first_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
     return M.ingest_posts(M.first_deliveries(read_table(spark, root, "status_stream")))
 
 
+def heavy_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Authors above 5% of all authored messages, to review before reports leave them out."""
+    return M.heavy_authors(read_table(spark, root, "status_stream"), DEMO_MAX_SHARE).select("author", "messages", "share")
+
+
+def influential_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts scored by how far accounts that are themselves retweeted retweet them."""
+    return influence.influential_accounts(influence.retweet_links(read_table(spark, root, "status_stream")))
+
+
+def feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per arrival day and outcome; unparsable ones are written to a fresh folder for repair."""
+    judged = M.with_outcome(read_table(spark, root, "status_stream"))
+    judged.filter(F.col("outcome") == "unparsable").drop("outcome").write.parquet(f"{work_folder(spark, 'feed-audit')}/unparsable")
+    return M.daily_outcomes(judged)
+
+
 def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Kept posts per posting day and whole hours of delivery delay."""
     return M.delivery_lags(read_table(spark, root, "status_stream"))

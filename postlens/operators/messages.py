@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.functions.dates import utc_date
-from postlens.functions.json import envelope, envelope_text, parse_envelope, parse_fields, status_of
+from postlens.functions.json import (deleted_id, envelope, envelope_text, is_object, parse_envelope, parse_fields,
+                                     parse_notice_fields, starts_with_object, status_of, string_field)
 
 
 def parsed_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:
@@ -60,13 +61,13 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     """Raw messages without repeated deliveries: the earliest of each (author, value).
 
     The feed sometimes delivers one message twice, later and with a new
-    ``msg_seq``. Grouping on (author, value) keeps the lowest ``msg_seq``; the
-    minimum combines partially before the shuffle, so a message delivered many
-    times is reduced on the map side.
+    ``msg_seq``. Messages are grouped by author and a digest of the value, so no long
+    text is sorted or compared; the lowest ``msg_seq`` of each group names the row to
+    keep. The minimum combines before the shuffle, so a message delivered many times
+    is reduced where it is read. ``msg_seq`` must be unique.
     """
-    first = raw.groupBy("author", "value").agg(
-        F.min_by(F.struct("msg_seq", "arrived_at"), F.col("msg_seq")).alias("_first"))
-    return first.select("_first.msg_seq", "_first.arrived_at", "author", "value")
+    first = raw.groupBy("author", F.sha2("value", 256)).agg(F.min("msg_seq").alias("msg_seq"))
+    return raw.join(first.select("msg_seq"), "msg_seq", "left_semi")
 
 
 def first_deliveries_stream(raw: DataFrame, max_redelivery: str = "3 days") -> DataFrame:
@@ -148,6 +149,36 @@ def without_heavy_authors(raw: DataFrame, max_share: float) -> DataFrame:
     return raw.join(F.broadcast(heavy.select("author")), "author", "left_anti")
 
 
+def with_outcome(raw: DataFrame, languages: tuple[str, ...] = ("en",)) -> DataFrame:
+    """Raw messages with ``outcome``: what ingest does with each.
+
+    ``kept`` and ``other_language`` are posts; ``deletion`` and ``limit`` are notices;
+    ``no_text`` is any other object; ``unparsable`` does not start with a complete object.
+    """
+    once = parsed_once(raw, parse_notice_fields(F.col("value")), "_fields", raw.columns)
+    text, lang = string_field(F.col("_fields.text")), string_field(F.col("_fields.lang"))
+    outcome = (F.when(~starts_with_object(F.col("value"), F.col("_fields")), "unparsable")
+               .when(text.isNotNull() & F.coalesce(lang.isin(list(languages)), F.lit(False)), "kept")
+               .when(text.isNotNull(), "other_language")
+               .when(is_object(F.col("_fields.delete")), "deletion")
+               .when(is_object(F.col("_fields.limit")), "limit")
+               .otherwise("no_text"))
+    return once.select(*raw.columns, outcome.alias("outcome"))
+
+
+def daily_outcomes(judged: DataFrame) -> DataFrame:
+    """Messages per UTC arrival day and outcome."""
+    return (judged.groupBy(utc_date(F.col("arrived_at")).alias("day"), "outcome")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def deleted_post_ids(raw: DataFrame) -> DataFrame:
+    """``post_id`` of every post that a deletion notice names, each once."""
+    once = parsed_once(raw, parse_notice_fields(F.col("value")), "_fields", [])
+    ids = once.select(deleted_id(F.col("_fields.delete")).alias("post_id"))
+    return ids.filter(F.col("post_id").isNotNull()).distinct()
+
+
 def to_envelope(posts: DataFrame) -> DataFrame:
     """``post_id``, ``day`` and the compact JSON envelope of each post's text."""
     return posts.select("post_id", "day", envelope(F.col("text")).alias("envelope"))

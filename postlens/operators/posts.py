@@ -78,3 +78,21 @@ def clean_for_counting(posts: DataFrame) -> DataFrame:
 def clean_for_display(posts: DataFrame) -> DataFrame:
     """Delete the seven listing punctuation characters from ``text``; commas stay."""
     return posts.withColumn("text", T.clean_for_display(F.col("text")))
+
+
+def without_replays(posts: DataFrame) -> DataFrame:
+    """Each post once: of rows with the same ``post_id``, one stored row as it is.
+
+    A replay without a posting time is filed under a later day, and some replays lost
+    their emoji. So the earliest day wins, then the longest text, then the smallest text,
+    language and time, nulls last.
+    """
+    last = lambda c: (F.col(c).isNull().alias(f"no_{c}"), F.col(c))
+    order = F.struct("day", (-F.length("text")).alias("shorter"), "text", *last("lang"), *last("ts"))
+    return posts.groupBy("post_id").agg(F.min(order).alias("_first")).select(
+        "post_id", "_first.ts", "_first.day", "_first.lang", "_first.text")
+
+
+def without_deleted(posts: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Posts whose ``post_id`` is not in ``deleted``; repeated rows stay repeated."""
+    return posts.join(deleted, "post_id", "left_anti").select(posts.columns)

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import text as T
@@ -57,9 +57,12 @@ def ranked_sections(counts: DataFrame, searches: DataFrame, keys: Sequence[str]
     zeros = searches.select(*keys, F.explode(zero).alias("i")).select(*keys, "i.*", F.lit(0).cast("bigint").alias("n"))
     counts = (counts.select(*keys, "section", "token", "n").unionByName(zeros)
               .groupBy(*keys, "section", "token").agg(F.sum("n").alias("occurrences")))
-    ranked = rank_within(counts, [*keys, "section"], by_count_then_token())
-    kept = ranked.filter((F.col("section") != F.lit("mentions")) | (F.col("rank") <= F.lit(mention_limit)))
-    return kept.select(*keys, "section", "rank", "token", "occurrences")
+    # Only the first mentions are reported, so the others leave before everything is sorted.
+    mentions = F.col("section") == F.lit("mentions")
+    place = F.row_number().over(Window.partitionBy(*keys, "section").orderBy(*by_count_then_token()))
+    first = counts.filter(mentions).withColumn("_place", place).filter(F.col("_place") <= mention_limit).drop("_place")
+    ranked = rank_within(counts.filter(~mentions).unionByName(first), [*keys, "section"], by_count_then_token())
+    return ranked.select(*keys, "section", "rank", "token", "occurrences")
 
 
 def report_sections(matches: DataFrame, searches: DataFrame, keys: Sequence[str] = (),

@@ -23,8 +23,8 @@ def write_archive(posts: DataFrame, path: str, checkpoint: str | None = None,
                   trigger_seconds: float | None = None) -> StreamingQuery | None:
     """Append posts to the archive at ``path``, one subfolder per day.
 
-    Earlier files are never rewritten. Rows are written by the tasks that hold
-    them, so a busy day is spread over many tasks instead of landing in one.
+    Earlier files are never rewritten. A batch is rebalanced by day first: the rows of
+    a quiet day meet in one file, and a busy day is split over several tasks.
     A streaming input starts a query whose progress lives in ``checkpoint`` and
     returns it; its file sink's commit log keeps a restart from adding rows
     twice. Keep batch and streaming writes in separate archives: readers of a
@@ -44,7 +44,7 @@ def write_archive(posts: DataFrame, path: str, checkpoint: str | None = None,
         else:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
         return writer.start()
-    (posts.write.mode("append")
+    (posts.hint("rebalance", "day").write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("day")
         .parquet(path))
