@@ -99,15 +99,15 @@ class ConvolutionalClassifier:
                 part, size = [], 0
         return np.concatenate(out)
 
-    def learn(self, texts: list[np.ndarray], labels: np.ndarray, step: float) -> None:
-        """One step down the gradient of the mean log loss over a few texts."""
+    def learn(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, step: float) -> None:
+        """One step down the gradient of the mean weighted log loss over a few texts."""
         rows, starts = self.lay_out(texts)
         x = self.embeddings[rows].sum(axis=1)
         ends = np.append(starts[1:], len(x))
         responses = self.responses(x)
         at = np.stack([np.hstack([a + y[a:b].argmax(axis=0) for y in responses]) for a, b in zip(starts, ends)])
         peaks = np.hstack([y[at[:, f * FILTERS:(f + 1) * FILTERS], np.arange(FILTERS)] for f, y in enumerate(responses)])
-        error = (1 / (1 + np.exp(-self.logits(peaks))) - labels) / len(labels)
+        error = (1 / (1 + np.exp(-self.logits(peaks))) - labels) * weights / len(labels)
         active = np.maximum(peaks + self.bias, 0)
         back = (error[:, None] * self.output * (active > 0)).astype(np.float32)
         self.output -= step * (error @ active)
@@ -129,15 +129,21 @@ class ConvolutionalClassifier:
 
 
 def fit_classifier(texts: list[np.ndarray], labels: np.ndarray, langs: list[str | None],
-                   seed: int = 1) -> ConvolutionalClassifier:
+                   share: float | None = None, seed: int = 1) -> ConvolutionalClassifier:
     """Train on texts given as word hashes with labels 0 and 1.
 
-    A fifth of the texts is held back to calibrate the thresholds. Without texts of both
-    labels the score is the share of toxic texts, kept between 0.01 and 0.99.
+    ``share`` is the share of toxic texts where these were drawn from, if it differs from
+    theirs; each label then weighs as much as it does there. A fifth of the texts is held
+    back to calibrate the thresholds. Without texts of both labels the score is the share
+    of toxic texts, kept between 0.01 and 0.99.
     """
-    rate = float(np.clip(labels.mean() if len(labels) else 0, 0.01, 0.99))
+    drawn = float(labels.mean()) if len(labels) else 0.0
+    share = drawn if share is None else share
+    rate = float(np.clip(share, 0.01, 0.99))
     if len(set(labels.tolist())) < 2:
         return ConvolutionalClassifier(np.empty(0, np.int64), rate)
+    of_clean, of_toxic = (1 - share) / (1 - drawn), share / drawn
+    weights = np.where(labels > 0, of_toxic, of_clean)
     random = np.random.default_rng(seed)
     order = random.permutation(len(texts))
     back, order = order[: len(order) // 5], order[len(order) // 5:]
@@ -157,33 +163,40 @@ def fit_classifier(texts: list[np.ndarray], labels: np.ndarray, langs: list[str
         random.shuffle(order)
         for i in range(0, len(order), 32):
             batch = order[i:i + 32]
-            model.learn([texts[j] for j in batch], labels[batch], 0.1 / (1 + epoch))
+            model.learn([texts[j] for j in batch], labels[batch], weights[batch], 0.1 / (1 + epoch))
     scores = model.score([texts[i] for i in back])
     for lang in set(langs):
         own = np.array([langs[i] == lang for i in back], bool)
         if own.any():
-            model.thresholds[lang] = calibrate(scores[own], labels[back][own])
+            model.thresholds[lang] = calibrate(scores[own], labels[back][own], of_clean, of_toxic)
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, least: int = 10) -> float:
+def calibrate(scores: np.ndarray, labels: np.ndarray, of_clean: float = 1.0, of_toxic: float = 1.0,
+              least: int = 10) -> float:
     """The threshold with the fewest errors; ``THRESHOLD`` with under ``least`` texts of a label.
 
+    An error on a clean text counts ``of_clean`` times, one on a toxic text ``of_toxic`` times.
     Of thresholds that are equally good it takes the one nearest to ``THRESHOLD``.
     """
     if min(labels.sum(), len(labels) - labels.sum()) < least:
         return THRESHOLD
     grid = np.arange(1, 100) / 100
-    errors = [int(((scores >= t) != (labels > 0)).sum()) for t in grid]
+    clean, toxic = scores[labels == 0], scores[labels > 0]
+    errors = [of_clean * int((clean >= t).sum()) + of_toxic * int((toxic < t).sum()) for t in grid]
     return float(min(zip(errors, np.abs(grid - THRESHOLD), grid))[2])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ConvolutionalClassifier:
     """Fit on at most ``sample`` documents that ``labels`` (``doc_id``, ``toxic``) marks.
 
-    The sample is chosen by a hash of the id, so it is the same in every run. Rows with
-    a null label are left out; labels of unknown documents have no effect.
+    The sample is chosen by a hash of the id, so it is the same in every run. It holds more
+    toxic documents than usual, which the share of toxic ones among all labelled documents
+    makes up for, so scores and thresholds do not depend on how many labels there are. Rows
+    with a null label are left out; labels of unknown documents have no effect.
     """
+    marked = docs.select("doc_id").join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
+    share = marked.agg(F.avg("toxic")).first()[0]
     draw = F.xxhash64("doc_id")
     part = lambda value, n: labels.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(draw).limit(n)
     chosen = part(1, sample // 3).unionByName(part(0, sample - sample // 3))
@@ -191,7 +204,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Co
     rows = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
             .select("toxic", "lang", word_hashes(F.col("text")).alias("hashes"), "doc_id").toArrow().sort_by("doc_id"))
     return fit_classifier(list_rows(rows["hashes"].combine_chunks()), rows["toxic"].to_numpy().astype(np.float64),
-                          rows["lang"].to_pylist())
+                          rows["lang"].to_pylist(), share)
 
 
 def list_rows(lists: pa.ListArray | pa.ChunkedArray) -> list[np.ndarray]:

@@ -45,6 +45,25 @@ def test_classifiers_on_odd_and_empty_tables(spark):
         assert toxic.where("score BETWEEN 0 AND 1").count() == good.where("score BETWEEN 0 AND 1").count() == rows.count()
 
 
+def test_toxicity_does_not_depend_on_the_size_of_the_sample(spark):
+    # Made-up texts: one in ten is toxic, and half of the words say nothing about it.
+    word = F.when(F.col("id") % 10 == 0, F.lit("vile")).otherwise(F.lit("kind"))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"),
+                                    F.when(F.xxhash64("id") % 4 == 0, word).otherwise(F.lit("plain")).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    for sample in (4000, 900):
+        model = toxicity.fit_toxicity(docs, labels, sample)
+        scores = toxicity.score_toxicity(docs, model)
+        assert abs(scores.agg(F.avg("score")).first()[0] - 0.1) < 0.04, sample
+        assert scores.where("text = 'plain' AND toxic").count() == 0, sample
+
+
+def test_errors_weigh_as_much_as_their_label():
+    scores, labels = np.repeat([0.2, 0.4, 0.4, 0.8], [20, 10, 12, 10]), np.repeat([0, 0, 1, 1], [20, 10, 12, 10])
+    assert toxicity.calibrate(scores, labels) <= 0.4
+    assert toxicity.calibrate(scores, labels, 1.3, 0.3) > 0.4
+
+
 def plain_top(vectors: dict[int, list[int]], k: int) -> set:
     out = set()
     for q, v in vectors.items():
