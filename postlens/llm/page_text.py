@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # Elements whose content is no text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "textarea", "select", "button", "svg", "math", "iframe",
           "object", "canvas", "title"}
+# Those whose content holds no markup up to their own closing tag.
+RAW_TEXT = {"script", "style", "noscript", "textarea", "iframe", "title"}
 # Elements that end a block of text and may hold others.
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "ul",
               "ol", "dl", "table", "tbody", "thead", "tfoot", "tr", "figure", "details", "dialog", "fieldset",
@@ -40,6 +42,8 @@ SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW_TEXT}
+_SCRIPT_PARTS = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])|[^a-zA-Z]+")
 
@@ -82,6 +86,29 @@ def _is_side(tag: str, attributes: str) -> bool:
     return "header" in names.lower().split() or any(w.lower() in SIDE_WORDS for w in _CAMEL.split(names))
 
 
+def _raw_end(page: str, tag: str, at: int) -> int:
+    """Where the closing tag of a raw-text element starts whose content starts at ``at``.
+
+    Within a comment in a script, another script's tags belong to the content. Without a
+    closing tag the element reaches to the end of the page.
+    """
+    if tag != "script":
+        end = _RAW_ENDS[tag].search(page, at)
+        return end.start() if end else len(page)
+    comment = inner = False
+    for part in _SCRIPT_PARTS.finditer(page, at):
+        if part[1] is None:
+            comment = part[0] == "<!--"
+            inner = inner and comment
+        elif not part[1]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return part.start()
+    return len(page)
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, references decoded and white space collapsed."""
     blocks: list[Block] = []
@@ -107,13 +134,16 @@ def text_blocks(page: str) -> list[Block]:
                 linked += len(text.split())
 
     at = 0
-    for mark in _MARKUP.finditer(page):
+    while mark := _MARKUP.search(page, at):
         add(page[at:mark.start()])
         at = mark.end()
         if not mark[2]:
             continue
         closes, tag = bool(mark[1]), mark[2].lower()
-        if hidden is not None:
+        if tag in RAW_TEXT:
+            if not closes and not mark[3].endswith("/"):
+                at = _raw_end(page, tag, at)
+        elif hidden is not None:
             if closes and tag == hidden:
                 hidden = None
         elif tag in HIDDEN:

@@ -146,6 +146,21 @@ def test_page_text_keeps_the_article(spark):
     assert got == ["Birds & bees\n\nThey fly over the green hills.", "", "", "", ""]
 
 
+@pytest.mark.parametrize("hidden", [
+    "<script>for(i=0;i<n;i++){f(i)}</script>",
+    "<SCRIPT>if(a<b)f('</p>')</Script >",
+    "<script><!-- document.write('<script>i<n</script>') --></script>",
+    "<script><!-- if(i<n)f() </script>",
+    "<style>a::after{content:'<b'}</style>",
+    "<textarea>i<n</textarea>",
+    "<template><script>i<n</script></template>",
+    "<script src=a.js />",
+])
+def test_page_text_goes_on_after_raw_text(hidden):
+    blocks = page_text.text_blocks(f"<article><p>One.</p>{hidden}<p>Two.</p></article>")
+    assert [b.text for b in blocks] == ["One.", "Two."]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     folder = data_dir("sf0.001")
     docs = table(spark, "sf0.001", "documents").withColumns({"toxic": F.lit("x"), "target": F.lit(None).cast("string"), "size": F.lit(1)})
