@@ -39,6 +39,11 @@ SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
               "notification", "overlay", "pagination", "popup", "promo", "promotion", "recommended", "related",
               "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
               "subscribe", "toolbar", "widget"}
+# Those that in a longer name, such as content-sidebar-wrap, tell how the page is laid out.
+LAYOUT_WORDS = {"banner", "breadcrumb", "breadcrumbs", "masthead", "menu", "nav", "navbar", "navigation", "search",
+                "sidebar", "toolbar", "widget"}
+# First words of names that tell what a container has, not what it is.
+HAVING_WORDS = {"has", "with", "no", "without"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
@@ -77,13 +82,35 @@ class Block:
     region: int
 
 
-def _is_side(tag: str, attributes: str) -> bool:
+def _side_words(attributes: str) -> set[str]:
+    """Words by which class, id and role say that the element itself is a side region."""
+    found: set[str] = set()
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).split():
+        parts = [w.lower() for w in _CAMEL.split(name) if w]
+        side = SIDE_WORDS.intersection(parts)
+        if name.lower() == "header":
+            found.add("header")
+        elif side and parts[0] not in HAVING_WORDS:
+            found |= side if side.issuperset(parts) else side - LAYOUT_WORDS
+    return found
+
+
+def _region(tag: str, attributes: str, around: int, lifted_by: set[str]) -> tuple[int, set[str]]:
+    """The region of what an element holds, and which main elements in it lift a side region.
+
+    A side element is never lifted. A name may mislead: ``main`` lifts any region that only
+    a name marks, and ``article`` one that is named by layout words alone, since comments
+    and teasers are articles too.
+    """
+    if tag in MAIN_ELEMENTS:
+        return (1, set()) if around >= 0 or tag in lifted_by else (around, lifted_by)
     if tag in SIDE_ELEMENTS:
-        return True
-    if tag in MAIN_ELEMENTS or tag in ("html", "body") or "=" not in attributes:
-        return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes))
-    return "header" in names.lower().split() or any(w.lower() in SIDE_WORDS for w in _CAMEL.split(names))
+        return -1, set()
+    words = _side_words(attributes) if tag not in ("html", "body") and "=" in attributes else set()
+    if not words:
+        return around, lifted_by
+    lifts = MAIN_ELEMENTS if words <= LAYOUT_WORDS else {"main"}
+    return -1, lifts & lifted_by if around < 0 else lifts
 
 
 def _raw_end(page: str, tag: str, at: int) -> int:
@@ -113,8 +140,8 @@ def text_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, references decoded and white space collapsed."""
     blocks: list[Block] = []
     pieces: list[str] = []
-    linked, in_link, hidden = 0, False, None
-    open_elements: list[tuple[str, int]] = []  # tag and region of what it holds
+    linked, in_link, hidden, article_found = 0, False, None, False
+    open_elements: list[tuple[str, int, set[str]]] = []  # tag, region of what it holds, what lifts that
 
     def end_block() -> None:
         nonlocal linked
@@ -158,10 +185,15 @@ def text_blocks(page: str) -> list[Block]:
             if open_elements and open_elements[-1][0] in BREAKS:
                 open_elements.pop()
             if not closes:
-                around = open_elements[-1][1] if open_elements else 0
-                region = -1 if around < 0 or _is_side(tag, mark[3]) else 1 if tag in MAIN_ELEMENTS else around
-                open_elements.append((tag, region))
-            elif tag in CONTAINERS and any(t == tag for t, _ in open_elements):
+                _, around, lifted_by = open_elements[-1] if open_elements else ("", 0, set())
+                if article_found:  # later ones in a side region are teasers
+                    lifted_by = lifted_by - {"article"}
+                region, lifted_by = _region(tag, mark[3], around, lifted_by)
+                if around < 0 < region:  # what holds the main text is no side region
+                    open_elements = [(t, max(r, 0), lifts) for t, r, lifts in open_elements]
+                article_found = article_found or tag == "article" and region > 0
+                open_elements.append((tag, region, lifted_by))
+            elif tag in CONTAINERS and any(t == tag for t, _, _ in open_elements):
                 while open_elements.pop()[0] != tag:
                     pass
     add(page[at:])

@@ -161,6 +161,31 @@ def test_page_text_goes_on_after_raw_text(hidden):
     assert [b.text for b in blocks] == ["One.", "Two."]
 
 
+LONG = "The birds fly over the green hills and rest by the lake until the evening comes. " * 3
+
+
+@pytest.mark.parametrize("start,kept", [
+    ('<div class="content-sidebar-wrap">', True),
+    ('<div class="page has-sidebar">', True),
+    ('<div class="with-comments">', True),
+    ('<div class="elementor-widget elementor-widget-text"><div class="elementor-widget-container">', True),
+    ('<div class="content-sidebar-wrap"><article>', True),
+    ('<div class="content sidebar"><article>', True),
+    ('<div class="content sidebar"><article></article><article>', True),
+    ('<div id="search"><main>', True),
+    ('<div class="sidebar">', False),
+    ('<div class="cookie-bar">', False),
+    ('<div id="comments" class="comments-area"><article class="comment-body">', False),
+    ('<main><article><div class="sidebar"><article>', False),
+    ('<article></article><div class="sidebar"><article>', False),
+    ('<aside class="widget"><article>', False),
+    ('<div class="sidebar"><nav><main>', False),
+])
+def test_names_of_layout_containers_do_not_hide_the_main_text(start, kept):
+    page = f"{start}<p>{LONG}</p><p>{LONG}</p><ul><li><a href=/>Home</a></li><li><a href=/>News</a></li></ul>"
+    assert page_text.main_text(page) == (f"{LONG.strip()}\n\n{LONG.strip()}" if kept else "")
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     folder = data_dir("sf0.001")
     docs = table(spark, "sf0.001", "documents").withColumns({"toxic": F.lit("x"), "target": F.lit(None).cast("string"), "size": F.lit(1)})
