@@ -55,9 +55,10 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard and slot of each document, with shards of nearly equal bytes."""
-    docs = _table(spark, root, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return sharding.shard_documents(docs, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    placed = sharding.shard_documents(_table(spark, root, "documents").select("doc_id", "text"), SHARDS)
+    # The checksum is taken of the text that arrived in the shard.
+    return placed.select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

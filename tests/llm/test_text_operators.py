@@ -95,6 +95,13 @@ def test_sharding_odd_and_empty_tables(spark):
     assert sharding.shard_documents(docs.limit(0), 3).collect() == []
 
 
+def test_texts_move_to_their_shards(spark):
+    plan = jobs.document_shards(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    while not plan.nodeName().startswith("Repartition"):
+        plan = plan.children().head()
+    assert "text#" in plan.output().mkString(" ")
+
+
 # Mixing.
 
 def plain_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
