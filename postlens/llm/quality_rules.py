@@ -3,7 +3,8 @@
 Fixed cutoffs only catch what is bad everywhere: very short texts and texts that are
 mostly repetition. For the other measures a mergeable quantile sketch per language and
 source tells what is usual there, and a document fails when it lies far outside. The
-sketches of a language's sources merge into one for groups too small to judge alone.
+sketches of a language's sources merge into one, whose thresholds count the more, the
+fewer documents a group has.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 # a value counts as unusual, since in many groups nearly all values are equal.
 MEASURES = {"symbols_per_word": 0.1, "capital_share": 0.1, "repeated_line_share": 0.2}
 FENCE = 3.0  # quartile distances above the upper quartile
-LEAST_GROUP = 200  # documents; smaller groups use their language's sketch
+EVEN_GROUP = 50  # documents at which a group's own thresholds count as much as its language's
 
 
 def with_repeated_words(df: DataFrame, tokens: str, name: str, width: int = 3) -> DataFrame:
@@ -83,9 +84,12 @@ def adaptive_thresholds(measured: DataFrame, lang: str = "lang", source: str = "
     both = by_source.join(by_lang, F.col("_lang").eqNullSafe(F.col("_of")))
 
     def limit(m: str, least: float) -> Column:
-        sketch = F.when(F.col("_n") >= LEAST_GROUP, F.col(m)).otherwise(F.col(f"{m}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(F.lit(least), FENCE * (high - low))).alias(f"max_{m}")
+        def fence(sketch: str) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.75))
+            return high + F.greatest(F.lit(least), FENCE * (high - low))
+
+        own = F.col("_n") / (F.col("_n") + EVEN_GROUP)
+        return (own * fence(m) + (1 - own) * fence(f"{m}_all")).alias(f"max_{m}")
 
     return both.select("_lang", "_source", *[limit(m, least) for m, least in MEASURES.items()])
 

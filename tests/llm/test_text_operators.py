@@ -183,6 +183,19 @@ def test_thresholds_follow_the_group(spark):
     assert failed == {1}
 
 
+def test_thresholds_change_little_with_each_document(spark):
+    def limit(n: int) -> float:
+        own = F.col("id") < n
+        rows = spark.range(n + 1000).select(
+            F.lit("en").alias("lang"), F.when(own, "small").otherwise("large").alias("source"),
+            *[F.when(own, 0.0).otherwise(F.col("id") % 997 / 997).alias(m) for m in quality_rules.MEASURES])
+        return quality_rules.adaptive_thresholds(rows).where("_source = 'small'").first()["max_symbols_per_word"]
+
+    limits = [limit(n) for n in (2, 199, 200, 5000)]
+    assert abs(limits[1] - limits[2]) < 0.05
+    assert limits[0] > 1.5 and limits[3] < 0.15
+
+
 def test_rules_on_odd_and_empty_tables(spark):
     counted = quality_rules.with_text_counts(odd_documents(spark))
     judged = quality_rules.judge(counted)
