@@ -8,6 +8,8 @@ share of good ones. That share, the class prior, is estimated from the data firs
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -90,22 +92,27 @@ class PositiveUnlabelledClassifier:
                 weight -= 0.02 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of good texts among the unlabelled, from their scores by any fair model.
+def estimate_prior(positive: np.ndarray, reach: Callable[[np.ndarray], np.ndarray]) -> float:
+    """Share of good texts among all, from their scores by any fair model.
 
-    Above a high enough score there are only good texts, so the unlabelled are there
-    ``prior`` times as frequent as the positives. Lower thresholds add bad texts and
-    raise the ratio; the least ratio is the estimate.
+    ``reach`` tells which share of all texts scores at least each of some thresholds. Above
+    a high enough score there are only good texts, so all texts are there ``prior`` times
+    as frequent as the positives. Lower thresholds add bad texts and raise the ratio; the
+    least ratio is the estimate.
     """
-    thresholds = np.quantile(positive, np.linspace(0.02, 0.7, 35))
-    ratios = [(unlabelled >= t).mean() / (positive >= t).mean() for t in thresholds]
+    # A little lower, since scores of equal texts may differ in the last digits.
+    thresholds = np.quantile(positive, np.linspace(0.02, 0.7, 35)) - 1e-9
+    ratios = reach(thresholds) / [(positive >= t).mean() for t in thresholds]
     return float(np.clip(min(ratios), 0.05, 0.98))
 
 
-def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray) -> PositiveUnlabelledClassifier:
+def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray,
+                   reach: Callable[[PositiveUnlabelledClassifier, np.ndarray], np.ndarray]) -> PositiveUnlabelledClassifier:
     """Estimate the prior with a first model that takes half as the prior, then fit the final one.
 
-    Without positives or unlabelled texts the model is left untrained and scores 0.5.
+    ``reach`` tells which share of all texts a model scores at least at each of some
+    thresholds. Without positives or unlabelled texts the model is left untrained and
+    scores 0.5.
     """
     width = max(positive.shape[-1], unlabelled.shape[-1])
     if not len(positive) or not len(unlabelled):
@@ -114,7 +121,7 @@ def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray) -> PositiveUnla
         return model
     first = PositiveUnlabelledClassifier(unlabelled)
     first.fit(positive, unlabelled, 0.5)
-    prior = estimate_prior(first.score(positive), first.score(unlabelled))
+    prior = estimate_prior(first.score(positive), lambda thresholds: reach(first, thresholds))
     model = PositiveUnlabelledClassifier(unlabelled)
     model.fit(positive, unlabelled, prior)
     return model
@@ -123,8 +130,13 @@ def fit_classifier(positive: np.ndarray, unlabelled: np.ndarray) -> PositiveUnla
 def fit_quality(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) -> PositiveUnlabelledClassifier:
     """Fit on at most ``sample`` documents whose ``doc_id`` is in ``trusted`` and ``sample`` others.
 
-    Both samples are chosen by a hash of the id, so they are the same in every run.
+    Both samples are chosen by a hash of the id, so they are the same in every run. The
+    class prior comes from the scores of all documents.
     """
+    def reach(model: PositiveUnlabelledClassifier, thresholds: np.ndarray) -> np.ndarray:
+        reached = [F.avg((F.col("score") >= float(t)).cast("int")) for t in thresholds]
+        return np.array(score_quality(docs.select("text"), model).agg(*reached).first())
+
     draw = F.xxhash64("doc_id")
     good = trusted.select("doc_id").orderBy(draw).limit(sample)
     web = docs.select("doc_id").orderBy(F.xxhash64(F.lit(1), "doc_id")).limit(sample)
@@ -135,7 +147,7 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) -> Po
             .toArrow().sort_by([("_good", "ascending"), ("doc_id", "ascending")]))
     features = np.array(rows["features"].to_pylist(), float).reshape(len(rows), -1 if len(rows) else 1)
     good = rows["_good"].to_numpy()
-    return fit_classifier(features[good], features[~good])
+    return fit_classifier(features[good], features[~good], reach)
 
 
 def score_quality(docs: DataFrame, model: PositiveUnlabelledClassifier) -> DataFrame:

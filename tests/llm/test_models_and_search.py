@@ -64,6 +64,16 @@ def test_errors_weigh_as_much_as_their_label():
     assert toxicity.calibrate(scores, labels, 1.3, 0.3) > 0.4
 
 
+def test_share_of_good_texts_comes_from_all_documents(spark, monkeypatch):
+    priors, fit = [], quality_model.PositiveUnlabelledClassifier.fit
+    monkeypatch.setattr(quality_model.PositiveUnlabelledClassifier, "fit",
+                        lambda model, good, web, prior: priors.append(prior) or fit(model, good, web, prior))
+    text = F.when(F.col("id") % 3 == 0, "A calm and well made sentence, with a few words.").otherwise("$$ ## BUY || NOW !!")
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    quality_model.fit_quality(docs, docs.where("doc_id % 3 = 0"), sample=40)
+    assert priors == [0.5, pytest.approx(1 / 3)]
+
+
 def plain_top(vectors: dict[int, list[int]], k: int) -> set:
     out = set()
     for q, v in vectors.items():
