@@ -18,9 +18,10 @@ from postlens.session import checkpoint_root
 
 
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                name: str = "rank") -> DataFrame:
+                name: str = "rank", kind: str = "int") -> DataFrame:
     """Add ``name``: 1, 2, ... within each group, following ``order``.
 
+    ``kind`` is the rank's type; groups of two billion rows and more need ``long``.
     ``order`` must be a total order within a group for ranks to be reproducible.
     The result comes out sorted by group and rank.
     """
@@ -40,7 +41,7 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     spans = spans.drop("_n")
     keys = [*groups, "_part"]
     joined = located.join(spans, on=keys, how="inner")
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("int")
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast(kind)
     return joined.withColumn(name, rank).drop("_part", "_pos", "_first", "_before")
 
 
