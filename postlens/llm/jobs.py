@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (bpe, mixing, near_duplicates, page_text, quality_model, quality_rules, secrets, sharding,
+from postlens.llm import (bpe, merkle, mixing, near_duplicates, page_text, quality_model, quality_rules, secrets, sharding,
                           toxicity, vector_search)
 from postlens.llm.common import stored
 from postlens.sources.tables import table_path
@@ -111,3 +111,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page."""
     pages = _table(spark, root, "pages").select("page_id", "url", page_text.extract_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def checked_rows(leaves: DataFrame) -> DataFrame:
+    """Whether what was delivered for each document is what the manifest of all documents proves.
+
+    ``leaves`` has ``doc_id``, ``lang``, the digest ``leaf`` of the document as recorded and
+    ``delivered``, the digest of the document as it arrived.
+    """
+    proved = merkle.prove_rows(leaves, "lang", "doc_id", "leaf")
+    found = proved.withColumn("folded_root", merkle.folded_root(F.col("delivered"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
