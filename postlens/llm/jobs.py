@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (bpe, merkle, mixing, near_duplicates, page_text, quality_model, quality_rules, secrets, sharding,
-                          toxicity, vector_search)
+from postlens.llm import (bpe, merkle, mixing, near_duplicates, page_text, phrases, quality_model, quality_rules, secrets,
+                          sharding, toxicity, vector_search)
 from postlens.llm.common import stored
 from postlens.sources.tables import table_path
 
@@ -123,3 +123,8 @@ def checked_rows(leaves: DataFrame) -> DataFrame:
     found = proved.withColumn("folded_root", merkle.folded_root(F.col("delivered"), F.col("proof")))
     return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(_table(spark, root, "documents"), 2000)
