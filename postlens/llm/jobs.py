@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import (bpe, merkle, mixing, near_duplicates, page_text, phrases, quality_model, quality_rules, secrets,
-                          sharding, toxicity, vector_search)
+from postlens.llm import (bpe, chat_tree, merkle, mixing, near_duplicates, page_text, phrases, quality_model, quality_rules,
+                          secrets, sharding, toxicity, vector_search)
 from postlens.llm.common import stored
 from postlens.sources.tables import table_path
 
@@ -128,3 +128,16 @@ def checked_rows(leaves: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep company most."""
     return phrases.collocations(_table(spark, root, "documents"), 2000)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and trained text, read back from the packed form."""
+    packed = chat_tree.packed_conversations(conversations)
+    segments = F.col("segments")
+    turn = lambda s: F.concat(chat_tree.segment_role(s), F.lit("\n"), chat_tree.segment_text(s), F.lit("\n"))
+    trained = F.transform(F.filter(segments, lambda s: s["trained"]), chat_tree.segment_text)
+    read = chat_tree.unpacked_conversations(packed).select(
+        "conv_id", F.size(segments).cast("long").alias("n_turns"), F.array_join(F.transform(segments, turn), "").alias("_turns"),
+        F.array_join(trained, "").alias("_trained"), F.aggregate("path.size", F.lit(0).cast("long"), lambda a, b: a + b).alias("formatted_chars"))
+    return read.select("conv_id", "n_turns", F.sha2("_turns", 256).alias("turns_sha256"), F.length("_trained").cast("long").alias("loss_chars"),
+                       F.sha2("_trained", 256).alias("loss_sha256"), "formatted_chars")
