@@ -83,10 +83,13 @@ class DoubleArrayTrie:
         self.check[free] = states[alone]
         self.base = np.concatenate([self.base, np.zeros(len(self.check) - len(self.base), np.int64)])
 
-    def walk(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions where a phrase starts, and the state that each ends in."""
+    def codes(self, symbols: np.ndarray) -> np.ndarray:
+        """The code of each word; 0 for a break or a word that is in no phrase."""
         place = np.searchsorted(self.vocabulary, symbols)
-        codes = np.where(self.vocabulary.take(place, mode="clip") == symbols, place + 1, 0)
+        return np.where(self.vocabulary.take(place, mode="clip") == symbols, place + 1, 0)
+
+    def walk(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions where a phrase starts, and the state that each ends in."""
         at, state = np.flatnonzero(codes), np.zeros(1, np.int64)
         for level in range(self.length):
             code = codes[at + level]
@@ -96,22 +99,24 @@ class DoubleArrayTrie:
         return at, state
 
 
-def following(states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distinct_pairs(states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of a state and the word after it, with their counts."""
-    inside = symbols != BREAK
-    words, word = np.unique(symbols[inside], return_inverse=True)
-    pairs, counts = np.unique(states[inside] * len(words) + word, return_counts=True)
-    return pairs // max(len(words), 1), words[pairs % max(len(words), 1)], counts
+    known, word = np.unique(words, return_inverse=True)
+    pairs, counts = np.unique(states * max(len(known), 1) + word, return_counts=True)
+    return pairs // max(len(known), 1), known[pairs % max(len(known), 1)], counts
 
 
-def phrase_counts(texts: DataFrame, phrases: DataFrame, extend: bool) -> DataFrame:
+def phrase_counts(texts: DataFrame, phrases: DataFrame, extend: bool, least: int) -> DataFrame:
     """How often each phrase occurs (``next`` is BREAK) and, with ``extend``, each word after it.
 
-    ``texts`` has ``symbols``, ``phrases`` has ``phrase`` and ``words`` of one length. Each
-    trie holds about ``TRIE_PHRASES`` phrases at most, and more phrases take more passes.
+    ``texts`` has ``symbols``, ``phrases`` has ``phrase`` and ``words`` of one length; counts
+    below ``least`` are left out. Each trie holds about ``TRIE_PHRASES`` phrases at most, and
+    more phrases take more passes. While one trie holds all, a word only counts where the
+    phrase without its first word is frequent too, and short codes stand for the words.
     """
     tries = -(-phrases.count() // TRIE_PHRASES)
-    counted = texts.sparkSession.createDataFrame([], COUNTS)
+    counted, whole = texts.sparkSession.createDataFrame([], COUNTS), tries == 1
+    rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "next", "n"])
     for k in range(tries):
         block = phrases.where(F.pmod("phrase", F.lit(tries)) == k).select("phrase", "words").toArrow()
         if not len(block):
@@ -122,20 +127,30 @@ def phrase_counts(texts: DataFrame, phrases: DataFrame, extend: bool) -> DataFra
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trie = shared.value
             totals = np.zeros(len(trie.check), np.int64)
-            rows = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "next", "n"])
             for batch in batches:
                 for first in range(0, len(batch), TEXTS_AT_ONCE):
                     symbols = batch["symbols"].slice(first, TEXTS_AT_ONCE).flatten().to_numpy()
-                    at, state = trie.walk(symbols)
+                    codes = trie.codes(symbols)
+                    at, state = trie.walk(codes)
                     totals += np.bincount(state, minlength=len(totals))
                     if extend:
-                        state, after, n = following(state, symbols[at + trie.length])
-                        yield rows(trie.names[state], after, n)
+                        after = (codes if whole else symbols)[at + trie.length]
+                        goes_on = np.diff(at, append=-1) == 1 if whole else after != BREAK
+                        yield rows(*distinct_pairs(state[goes_on], after[goes_on]))
             seen = np.flatnonzero(totals)
-            yield rows(trie.names[seen], np.full(len(seen), BREAK), totals[seen])
+            yield rows(seen, np.full(len(seen), BREAK), totals[seen])
+
+        def named(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            trie = shared.value
+            for batch in batches:
+                after = batch["next"].to_numpy()
+                if whole:
+                    after = np.where(after == BREAK, BREAK, trie.vocabulary[after - 1])
+                yield rows(trie.names[batch["phrase"].to_numpy()], after, batch["n"])
 
-        counted = counted.unionByName(texts.select("symbols").mapInArrow(count, COUNTS))
-    return counted.groupBy("phrase", "next").agg(F.sum("n").alias("n"))
+        sums = texts.select("symbols").mapInArrow(count, COUNTS).groupBy("phrase", "next").agg(F.sum("n").alias("n"))
+        counted = counted.unionByName(sums.where(F.col("n") >= least).mapInArrow(named, COUNTS))
+    return counted
 
 
 def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", longest: int = 5,
@@ -160,7 +175,7 @@ def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", lo
     found = []
     for length in range(1, longest + 1):
         phrases = stored(phrases.withColumn("phrase", F.xxhash64("words")), "phrases")
-        counts = stored(phrase_counts(texts, phrases, length < longest).where(F.col("n") >= least), "phrase-counts")
+        counts = stored(phrase_counts(texts, phrases, length < longest, least), "phrase-counts")
         own = counts.where(F.col("next") == BREAK).select("phrase", F.col("n").alias("a"))
         found.append(phrases.join(own, "phrase").withColumn("length", F.lit(length)))
         longer = counts.where(F.col("next") != BREAK).join(phrases, "phrase").join(words.select("next", "word"), "next")

@@ -64,7 +64,7 @@ def test_trie_finds_exactly_its_phrases():
     words = np.unique(random.integers(1, 40, (3000, 3)), axis=0)
     trie = phrases.DoubleArrayTrie(words, np.arange(len(words)))
     symbols = np.append(random.integers(0, 45, 20_000), phrases.BREAK)
-    at, state = trie.walk(symbols)
+    at, state = trie.walk(trie.codes(symbols))
     known = {tuple(w): i for i, w in enumerate(words.tolist())}
     want = {i: known[t] for i in range(len(symbols) - 2) if (t := tuple(symbols[i:i + 3].tolist())) in known}
     assert dict(zip(at.tolist(), trie.names[state].tolist())) == want
