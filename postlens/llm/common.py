@@ -16,14 +16,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder, with Parquet ``options``, and read it back.
 
     What follows starts from these files, so a lost executor repeats only its own
     share of the later work, and rows cannot change between two uses.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -27,6 +27,8 @@ TEXTS_AT_ONCE = 500
 BASES_AT_ONCE = 256
 BREAK = 0  # stands between pieces and after each text; no phrase crosses it
 COUNTS = "phrase long, next long, n long"
+# Hashes do not compress, but most are frequent words and fit a large dictionary.
+SYMBOL_FILES = {"compression": "zstd", "parquet.dictionary.page.size": str(8 << 20)}
 
 
 def pieces(text: Column) -> Column:
@@ -164,7 +166,7 @@ def frequent_phrases(docs: DataFrame, lang: str = "lang", text: str = "text", lo
     docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), pieces(F.col(text)).alias("pieces"))
     symbol = lambda w: F.xxhash64("lang", w)
     symbols = F.transform("pieces", lambda w: F.when(w == ".", BREAK).otherwise(symbol(w)))
-    texts = stored(docs.select(F.concat(symbols, F.array(F.lit(BREAK).cast("long"))).alias("symbols")), "symbols")
+    texts = stored(docs.select(F.concat(symbols, F.array(F.lit(BREAK).cast("long"))).alias("symbols")), "symbols", **SYMBOL_FILES)
 
     words = docs.select("lang", F.explode("pieces").alias("word")).where("word <> '.'")
     words = stored(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("a")), "words")
