@@ -41,8 +41,11 @@ def parse_fields(value: Column) -> Column:
 
 
 def parse_notice_fields(value: Column) -> Column:
-    """The fields that tell posts from notices, with ``malformed`` set where parsing failed."""
-    return F.from_json(value, "lang VARIANT, text VARIANT, delete VARIANT, limit VARIANT, malformed STRING",
+    """The fields that tell posts from notices, with ``malformed`` set where parsing failed.
+
+    ``delete`` and ``limit`` keep their JSON text, since a VARIANT allows no repeated keys.
+    """
+    return F.from_json(value, "lang VARIANT, text VARIANT, delete STRING, limit STRING, malformed STRING",
                        _STRICT | {"columnNameOfCorruptRecord": "malformed"})
 
 
@@ -51,13 +54,19 @@ def starts_with_object(value: Column, fields: Column) -> Column:
     return F.coalesce(value.rlike(r"^[ \t\r\n]*\{") & fields.isNotNull() & fields["malformed"].isNull(), F.lit(False))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def holds_object(value: Column, fields: Column, name: str) -> Column:
+    """Whether field ``name`` of a message parsed by ``parse_notice_fields`` is a JSON object.
+
+    The text of a string may look like an object, so the message itself has to open one too.
+    """
+    opens = value.rlike(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*\{{')
+    return F.coalesce(fields[name].startswith("{") & opens, F.lit(False))
 
 
-def deleted_id(delete: Column) -> Column:
-    """The integer at ``status.id`` of a deletion notice's ``delete`` field, else null."""
-    return _integral_field(F.try_variant_get(delete, "$.status.id", "variant"))
+def deleted_id(value: Column, fields: Column) -> Column:
+    """The integer at ``delete.status.id`` of a deletion notice, else null."""
+    notice = F.from_json(F.when(holds_object(value, fields, "delete"), fields["delete"]), "status struct<id:variant>", _STRICT)
+    return _integral_field(notice["status"]["id"])
 
 
 def status_of(j: Column) -> Column:
@@ -82,17 +91,25 @@ def envelope(text: Column) -> Column:
 
 
 def parse_envelope(stored: Column) -> Column:
-    """A stored envelope as the first of two array elements (VARIANT).
+    """A stored envelope, parsed: ``exact`` or, where that fails, its first ``tweet``.
 
-    The parser ignores what follows a complete value. A closing mark after the envelope
-    shows whether the envelope was all there was.
+    The parser ignores what follows a complete value. So the envelope becomes the first of
+    two array elements, and the closing one shows whether the envelope was all there was.
+    A VARIANT allows no repeated keys; envelopes that have some are read by their fields,
+    where the last value counts.
     """
-    return F.try_parse_json(F.concat(F.lit("["), stored, F.lit(',"end"]')))
+    marked = F.concat(F.lit("["), stored, F.lit(',"end"]'))
+    exact = F.try_parse_json(marked)
+    parts = F.from_json(marked, "array<string>", _STRICT)
+    first = F.get(F.from_json(stored, "array<struct<tweet:variant>>", _STRICT), F.lit(0))["tweet"]
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end")
+    return F.struct(exact.alias("exact"), F.when(exact.isNull() & whole, first).alias("tweet"))
 
 
-def envelope_text(marked: Column) -> Column:
+def envelope_text(parsed: Column) -> Column:
     """The ``tweet`` string of an envelope from ``parse_envelope``, else null."""
+    marked = parsed["exact"]
     whole = (F.try_variant_get(marked, "$[1]", "string") == "end") & F.try_variant_get(marked, "$[2]", "variant").isNull()
     v = F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
-    tweet = F.coalesce(F.try_variant_get(v, "$[0].tweet", "variant"), F.try_variant_get(v, "$.tweet", "variant"))
+    tweet = F.coalesce(F.try_variant_get(v, "$[0].tweet", "variant"), F.try_variant_get(v, "$.tweet", "variant"), parsed["tweet"])
     return F.when(F.schema_of_variant(tweet) == "STRING", F.variant_get(tweet, "$", "string"))

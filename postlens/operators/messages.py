@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions import text as T
 from postlens.functions.dates import utc_date
-from postlens.functions.json import (deleted_id, envelope, envelope_text, is_object, parse_envelope, parse_fields,
+from postlens.functions.json import (deleted_id, envelope, envelope_text, holds_object, parse_envelope, parse_fields,
                                      parse_notice_fields, starts_with_object, status_of, string_field)
 
 
@@ -160,8 +160,8 @@ def with_outcome(raw: DataFrame, languages: tuple[str, ...] = ("en",)) -> DataFr
     outcome = (F.when(~starts_with_object(F.col("value"), F.col("_fields")), "unparsable")
                .when(text.isNotNull() & F.coalesce(lang.isin(list(languages)), F.lit(False)), "kept")
                .when(text.isNotNull(), "other_language")
-               .when(is_object(F.col("_fields.delete")), "deletion")
-               .when(is_object(F.col("_fields.limit")), "limit")
+               .when(holds_object(F.col("value"), F.col("_fields"), "delete"), "deletion")
+               .when(holds_object(F.col("value"), F.col("_fields"), "limit"), "limit")
                .otherwise("no_text"))
     return once.select(*raw.columns, outcome.alias("outcome"))
 
@@ -174,8 +174,8 @@ def daily_outcomes(judged: DataFrame) -> DataFrame:
 
 def deleted_post_ids(raw: DataFrame) -> DataFrame:
     """``post_id`` of every post that a deletion notice names, each once."""
-    once = parsed_once(raw, parse_notice_fields(F.col("value")), "_fields", [])
-    ids = once.select(deleted_id(F.col("_fields.delete")).alias("post_id"))
+    once = parsed_once(raw, parse_notice_fields(F.col("value")), "_fields", ["value"])
+    ids = once.select(deleted_id(F.col("value"), F.col("_fields")).alias("post_id"))
     return ids.filter(F.col("post_id").isNotNull()).distinct()
 
 

@@ -56,6 +56,24 @@ def test_every_message_has_one_outcome(spark):
     assert [got[i] for i in range(len(cases))] == [o for _, o in cases]
 
 
+def test_repeated_keys_are_read(spark):
+    # Made-up messages; where a key repeats, its last value counts.
+    cases = [('{"delete":{"a":1,"a":2,"status":{"id":5}}}', "deletion"), ('{"delete":{"status":{"id":1,"id":6}}} x', "deletion"),
+             ('{"limit":{"track":1,"track":2}}', "limit"), ('{"delete":"{\\"status\\":{\\"id\\":7}}"}', "no_text"),
+             ('{"delete":5,"limit":{}}', "limit"), ('{"delete":{"status":5}}', "deletion"), ('{"delete":{"status":{"id":"8"}}}', "deletion")]
+    got = {r["value"]: r["outcome"] for r in M.with_outcome(messages(spark, [v for v, _ in cases])).collect()}
+    assert got == dict(cases)
+    assert {r[0] for r in M.deleted_post_ids(messages(spark, [v for v, _ in cases])).collect()} == {5, 6}
+
+
+def test_envelopes_with_repeated_keys(spark):
+    cases = [('[{"tweet":"a","tweet":"b"}]', "b"), ('{"tweet":"a","tweet":"b"}', "b"), ('[{"x":{"a":1,"a":2},"tweet":"a"}]', "a"),
+             ('[{"tweet":"a","tweet":7}]', None), ('[{"tweet":"a","tweet":"b"}] x', None), ('[{"tweet":"a","tweet":"b"}],{"tweet":"c"}', None),
+             ('[{"a":1,"a":2},{"tweet":"a"}]', None), ('[{"tweet":"a","tweet":"b"}', None), ('"[{\\"tweet\\":\\"a\\"}]"', None), (None, None)]
+    rows = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, text string")
+    assert [r["text"] for r in M.from_envelope(rows).orderBy("i").collect()] == [text for _, text in cases]
+
+
 def test_audit_accounts_for_all_messages(spark):
     folder = data_dir("sf0.01")
     audit = jobs.feed_audit(spark, folder).groupBy("outcome").sum("messages").collect()
