@@ -26,6 +26,7 @@ from postlens.sources import archive as A
 from postlens.sources import records as R
 from postlens.sources.stream import read_status_stream as stream_of
 from postlens.sources.tables import read_table
+from postlens.streaming import first_delivery as D
 from postlens.streaming import ingest as I
 from postlens.streaming import volume as V
 
@@ -76,6 +77,13 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     return A.scan_archive(spark, f"{out}/archive", schemas.INGESTED_POSTS)
 
 
+def first_delivery_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw feed into a fresh archive that holds each message once; read it back."""
+    out = work_folder(spark, "first-delivery-stream")
+    D.first_delivery_stream(_status_stream(spark, root), f"{out}/archive", f"{out}/checkpoint").awaitTermination()
+    return A.scan_archive(spark, f"{out}/archive", schemas.INGESTED_POSTS)
+
+
 def ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the whole raw table in one batch into a fresh archive and read it back."""
     out = work_folder(spark, "ingest-backfill")

@@ -46,9 +46,17 @@ def ingest_posts(raw: DataFrame, languages: tuple[str, ...] = ("en",)) -> DataFr
     ``day`` is the UTC date of the posting time, or of the arrival time when the
     message carries no valid one. Works on batch and streaming input alike.
     """
-    parsed = status_rows(raw, ["arrived_at"])
-    kept = parsed.filter(F.col("s.text").isNotNull() & F.col("s.lang").isin(list(languages)))
-    return kept.select(
+    return ingested_rows(raw, [], languages)
+
+
+def ingested_rows(raw: DataFrame, keep: list[str | Column], languages: tuple[str, ...] = ("en",)) -> DataFrame:
+    """The rows of ``ingest_posts`` after the ``keep`` columns of their messages."""
+    kept = raw.select("arrived_at", "value", *keep)
+    names = [c for c in kept.columns if c not in ("arrived_at", "value")]
+    parsed = status_rows(kept, ["arrived_at", *names])
+    posts = parsed.filter(F.col("s.text").isNotNull() & F.col("s.lang").isin(list(languages)))
+    return posts.select(
+        *names,
         F.col("s.post_id").alias("post_id"),
         F.col("s.ts").alias("ts"),
         F.coalesce(F.to_date(F.col("s.ts")), utc_date(F.col("arrived_at"))).alias("day"),
