@@ -20,10 +20,11 @@ from postlens.operators import messages as M
 from postlens.operators import posts as P
 from postlens.operators import tokens as K
 from postlens.operators.ranking import rank_counts as rank_token_counts
-from postlens.plans import influence, intervals, legacy, report, requests, search, trends, watchlist
+from postlens.plans import influence, intervals, leaders, legacy, report, requests, search, search_index, trends, watchlist
 from postlens.session import work_folder
 from postlens.sources import archive as A
 from postlens.sources import records as R
+from postlens.sources.daily import read_days
 from postlens.sources.stream import read_status_stream as stream_of
 from postlens.sources.tables import read_table
 from postlens.streaming import first_delivery as D
@@ -347,6 +348,30 @@ def hashtag_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.hashtag_trend(_english(_archive(spark, root)), DEMO_AS_OF)
 
 
+# Results kept per day.
+
+def archive_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index every archive day by three-character sequences in a fresh folder; read it back."""
+    out = work_folder(spark, "search-index")
+    search_index.store_index_days(_english(_archive(spark, root)), out)
+    return read_days(spark, out, search_index.INDEX)
+
+
+def hashtag_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags that dominate the archive in every lookback, from a fresh summary of each day."""
+    out = work_folder(spark, "hashtag-days")
+    leaders.store_hashtag_days(_english(_archive(spark, root)), out)
+    return leaders.hashtag_leaders(spark, out)
+
+
+def topic_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many authors posted about each watched topic in every lookback, from a fresh summary of each day."""
+    out = work_folder(spark, "reach-days")
+    posts = M.ingested_rows(read_table(spark, root, "status_stream"), ["author"])
+    leaders.store_reach_days(posts, read_table(spark, root, "topic_terms"), out)
+    return leaders.topic_reach(spark, out)
+
+
 # Feed health.
 
 def first_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:

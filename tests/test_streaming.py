@@ -21,6 +21,7 @@ from postlens.sources import archive as A
 from postlens.sources import records as R
 from postlens.sources.stream import read_status_stream
 from postlens.sources.tables import read_table
+from postlens.streaming import first_delivery as D
 from postlens.streaming import ingest as I
 from postlens.streaming import volume as V
 
@@ -192,3 +193,28 @@ def test_author_volume_stream_restart_adds_nothing(spark, scratch_dir):
 
     first = run()
     assert first == run() == closed_day_volumes(folder, dt.timedelta(days=1))
+
+
+@pytest.mark.parametrize("cuts", [(1,), (3, 4), (2, 3, 5)])
+def test_first_deliveries_whatever_the_cut(spark, scratch_dir, cuts):
+    """Each message is archived once, dated by its first copy; every cut is a restart."""
+    # Made-up messages: copies before and after midnight, null authors, posts that only look alike.
+    post = '{"id":%d,"lang":"en","text":"hello"%s}'
+    timed = ',"timestamp_ms":"1704067200000"'
+    values = [("ann", post % (1, "")), ("ann", post % (1, "")), (None, post % (1, "")), ("ann", post % (2, timed)), (None, post % (1, "")),
+              ("bob", post % (1, "")), ("ann", post % (2, timed)), ("ann", post % (1, "")), ("ann", '{"text":5}')]
+    start = dt.datetime(2024, 1, 30, 23, 59, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(minutes=i), author, value) for i, (author, value) in enumerate(values)]
+    raw = spark.createDataFrame(rows, schemas.STATUS_STREAM)
+    for k, (first, last) in enumerate(zip((0, *cuts), (*cuts, len(rows)))):
+        raw.where(f"msg_seq >= {first} and msg_seq < {last}").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        feed = read_status_stream(spark, f"{scratch_dir}/feed")
+        D.first_delivery_stream(feed, f"{scratch_dir}/archive", f"{scratch_dir}/checkpoint").awaitTermination()
+    got = A.scan_archive(spark, f"{scratch_dir}/archive", schemas.INGESTED_POSTS).select("post_id", "day").collect()
+    first, second = dt.date(2024, 1, 30), dt.date(2024, 1, 31)
+    assert sorted(map(tuple, got)) == sorted([(1, first), (1, second), (2, dt.date(2024, 1, 1)), (1, second)])
+
+
+def test_first_delivery_stream_equals_batch(spark):
+    folder = data_dir("odd")
+    assert spark_rows(jobs.first_delivery_stream(spark, folder)) == spark_rows(jobs.first_delivery_ingest(spark, folder))
