@@ -27,6 +27,7 @@ from postlens.sources import records as R
 from postlens.sources.daily import read_days
 from postlens.sources.stream import read_status_stream as stream_of
 from postlens.sources.tables import read_table
+from postlens.streaming import deletions
 from postlens.streaming import first_delivery as D
 from postlens.streaming import ingest as I
 from postlens.streaming import volume as V
@@ -85,6 +86,22 @@ def first_delivery_stream(spark: SparkSession, root: str) -> DataFrame:
     return A.scan_archive(spark, f"{out}/archive", schemas.INGESTED_POSTS)
 
 
+def live_archive_without_deleted(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw feed into a fresh archive and read the posts that nobody deleted."""
+    out = work_folder(spark, "live-archive")
+    for query in deletions.archive_and_notices(_status_stream(spark, root), out, f"{out}/checkpoint"):
+        query.awaitTermination()
+    return deletions.live_posts(spark, out)
+
+
+def standing_topic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw feed into standing report counts of the watched topics; read the current ones."""
+    out = work_folder(spark, "topic-counts")
+    deletions.standing_topic_counts(_status_stream(spark, root), read_table(spark, root, "topic_terms"),
+                                    f"{out}/changes", f"{out}/checkpoint").awaitTermination()
+    return deletions.current_topic_counts(spark, f"{out}/changes")
+
+
 def ingest_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the whole raw table in one batch into a fresh archive and read it back."""
     out = work_folder(spark, "ingest-backfill")

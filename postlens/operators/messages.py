@@ -180,11 +180,17 @@ def daily_outcomes(judged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def notice_ids(raw: DataFrame) -> DataFrame:
+    """``post_id`` of each deletion notice; works on batch and streaming input alike."""
+    notices = raw.where(F.col("value").contains('"delete"'))
+    once = parsed_once(notices, parse_notice_fields(F.col("value")), "_fields", ["value"])
+    ids = once.select(deleted_id(F.col("value"), F.col("_fields")).alias("post_id"))
+    return ids.filter(F.col("post_id").isNotNull())
+
+
 def deleted_post_ids(raw: DataFrame) -> DataFrame:
     """``post_id`` of every post that a deletion notice names, each once."""
-    once = parsed_once(raw, parse_notice_fields(F.col("value")), "_fields", ["value"])
-    ids = once.select(deleted_id(F.col("value"), F.col("_fields")).alias("post_id"))
-    return ids.filter(F.col("post_id").isNotNull()).distinct()
+    return notice_ids(raw).distinct()
 
 
 def to_envelope(posts: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def write_day_folders(records: DataFrame, root: str, run: str | None = None) ->
     staging = f"{base}/_staging-{uuid.uuid4().hex}"
     records.select("day", "text").write.partitionBy("day").parquet(staging)
     Path = records.sparkSession._jvm.org.apache.hadoop.fs.Path
-    fs, _ = _filesystem(records.sparkSession, staging)
+    fs, _ = filesystem(records.sparkSession, staging)
     for status in fs.listStatus(Path(staging)):
         folder = status.getPath().getName()
         if not status.isDirectory() or not folder.startswith("day="):
@@ -138,7 +138,7 @@ def scan_day_prefixes(spark: SparkSession, root: str, interval: str | None = "La
     its file.
     """
     first, last = lookback_range(interval, as_of)
-    fs, qualified_root = _filesystem(spark, root)
+    fs, qualified_root = filesystem(spark, root)
     jvm = spark._jvm
     folders = []
     for i in range((last - first).days + 1):
@@ -151,11 +151,11 @@ def scan_day_prefixes(spark: SparkSession, root: str, interval: str | None = "La
 
 def scan_day_folders(spark: SparkSession, root: str) -> DataFrame:
     """Read every record under ``root`` in the older layout, dated by its day folder."""
-    _, qualified_root = _filesystem(spark, root)
+    _, qualified_root = filesystem(spark, root)
     return _read_records(spark, qualified_root, [root])
 
 
-def _filesystem(spark: SparkSession, root: str):
+def filesystem(spark: SparkSession, root: str):
     base = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs, fs.makeQualified(base).toString().rstrip("/") + "/"

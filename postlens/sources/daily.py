@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import INTERVAL_LABELS, lookback_days
+from postlens.sources.archive import filesystem
 
 
 def store_days(rows: DataFrame, path: str, sort_by: str | None = None) -> None:
-    """Write rows to one folder per ``day`` below ``path``; the days that they have are replaced.
+    """Add rows to one folder per ``day`` below ``path``; days stored earlier stay as they are.
 
     ``sort_by`` orders the rows within a file, so that a search for few values skips most of it.
     """
+    fs, _ = filesystem(rows.sparkSession, path)
+    if fs.exists(rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)):
+        rows = rows.join(read_days(rows.sparkSession, path, "day date").distinct(), "day", "left_anti")
     placed = rows.hint("rebalance", "day")
     if sort_by:
         placed = placed.sortWithinPartitions("day", sort_by)
-    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    placed.write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
