@@ -20,7 +20,8 @@ from postlens.operators import messages as M
 from postlens.operators import posts as P
 from postlens.operators import tokens as K
 from postlens.operators.ranking import rank_counts as rank_token_counts
-from postlens.plans import influence, intervals, leaders, legacy, report, requests, search, search_index, trends, watchlist
+from postlens.plans import (bursts, influence, intervals, leaders, legacy, report, requests, search, search_index, sessions,
+                            trends, watchlist)
 from postlens.session import work_folder
 from postlens.sources import archive as A
 from postlens.sources import records as R
@@ -365,6 +366,16 @@ def hashtag_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.hashtag_trend(_english(_archive(spark, root)), DEMO_AS_OF)
 
 
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a hashtag was used far more than usual, to date the events behind a topic."""
+    return bursts.hashtag_bursts(daily_hashtag_counts(spark, root))
+
+
+def topic_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Two-word phrases that recur in a watched topic's posts more than chance explains."""
+    return watchlist.topic_phrases(_english(_archive(spark, root)), read_table(spark, root, "topic_terms"))
+
+
 # Results kept per day.
 
 def archive_search_index(spark: SparkSession, root: str) -> DataFrame:
@@ -406,6 +417,16 @@ def influential_accounts(spark: SparkSession, root: str) -> DataFrame:
     return influence.influential_accounts(influence.retweet_links(read_table(spark, root, "status_stream")))
 
 
+def account_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that mostly retweet each other, to see which circles carry a topic."""
+    return influence.account_communities(influence.retweet_links(read_table(spark, root, "status_stream")))
+
+
+def author_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every author's posting sessions, to tell people who come and go from accounts that never stop."""
+    return sessions.author_sessions(read_table(spark, root, "status_stream"))
+
+
 def feed_audit(spark: SparkSession, root: str) -> DataFrame:
     """Messages per arrival day and outcome; unparsable ones are written to a fresh folder for repair."""
     judged = M.with_outcome(read_table(spark, root, "status_stream"))

@@ -1,4 +1,4 @@
-"""Influence of accounts: who is retweeted by accounts that are themselves retweeted."""
+"""Accounts by who retweets whom: their influence and the circles that they form."""
 
 from __future__ import annotations
 
@@ -51,3 +51,26 @@ def influential_accounts(links: DataFrame, damping: float = DAMPING) -> DataFram
     scores = reduce(DataFrame.unionByName, steps).groupBy("account").agg(F.sum("score").alias("score"))
     total = scores.agg(F.sum("score")).scalar()
     return accounts.join(scores, "account").select("account", "retweets", (F.col("score") / total).alias("score"))
+
+
+def account_communities(links: DataFrame, rounds: int = 20) -> DataFrame:
+    """``account`` and ``community`` of every account with a link to another one.
+
+    Accounts start with their own name as label. In each round all of them choose at once
+    the label with most links to it, ties going to the smallest; an account's own label
+    counts as often as its closest neighbour has links with it. Each round is checkpointed
+    to shared storage.
+    """
+    checkpoint_root(links.sparkSession)
+    apart = links.where("source <> target")
+    both = apart.select("source", "target", "links").unionByName(apart.select(F.col("target").alias("source"), F.col("source").alias("target"), "links"))
+    near = both.groupBy(F.col("source").alias("account"), F.col("target").alias("other")).agg(F.sum("links").alias("links")).checkpoint()
+    own = near.groupBy("account").agg(F.max("links").alias("links")).checkpoint()
+    labels = own.select("account", F.col("account").alias("community"))
+    for _ in range(rounds):
+        votes = near.join(labels.withColumnRenamed("account", "other"), "other").select("account", "community", "links")
+        votes = votes.unionByName(own.join(labels, "account").select("account", "community", "links"))
+        counted = votes.groupBy("account", "community").agg(F.sum("links").alias("links"))
+        chosen = counted.groupBy("account").agg(F.min(F.struct((-F.col("links")).alias("fewest"), "community")).alias("best"))
+        labels = chosen.select("account", "best.community").checkpoint()
+    return labels
