@@ -7,8 +7,9 @@ Each distinct keyword meets the posts once, however many searches ask for it:
   to the keywords on the token: a hash lookup per token, no regular expression.
 * A literal phrase matches only if each of its words is a token of the post, so its
   first word finds the candidates the same way; the bounded pattern confirms.
-* A pattern, or a literal of white space only, has no such key. It is tried on every
-  post, with the pattern as the join condition.
+* A pattern, or a literal of white space only, has no such key. It is tried on the posts
+  of the days that it is searched on. A day's posts are dealt into parts, and each pattern
+  runs through one part after the other, so it is compiled once for each.
 """
 
 from __future__ import annotations
@@ -24,24 +25,27 @@ from postlens.functions.match import bounded_pattern, term_alternative
 _WS = "[ \\t\\n\\x0B\\f\\r]"
 
 
-def match_terms(posts: DataFrame, terms: DataFrame, post_columns: Sequence[str] = ("day", "text")) -> DataFrame:
-    """Rows of ``posts`` matched by each distinct row of ``terms``.
+def match_terms(posts: DataFrame, terms: DataFrame, post_columns: Sequence[str] = ("text",), parts: int = 32) -> DataFrame:
+    """Rows of ``posts`` matched by each distinct keyword of ``terms`` on its days.
 
-    ``terms`` has ``term`` and ``is_regex``; every term must be a valid, non-empty
-    keyword or pattern. The result has both columns before ``post_columns``; a post
+    ``terms`` has ``term``, ``is_regex`` and ``day``; every term must be a valid, non-empty
+    keyword or pattern. The result has these columns before ``post_columns``; a post
     appears once per term that it matches.
     """
-    post_columns = list(post_columns)
     pattern = bounded_pattern(term_alternative(F.col("term"), F.col("is_regex")))
     words = F.filter(F.split(F.col("term"), _WS + "+"), lambda w: w != F.lit(""))
-    terms = terms.select("term", "is_regex").distinct().select(
+    terms = terms.select("term", "is_regex", "day").distinct().select(
         "*", pattern.alias("_pattern"), F.when(~F.col("is_regex"), F.get(words, 0)).alias("_key"))
 
     keyed = terms.filter(F.col("_key").isNotNull())
     tokens = posts.select("*", F.explode(F.array_distinct(T.split_tokens(F.col("text")))).alias("_key"))
     confirmed = ~F.col("term").rlike(_WS) | F.regexp_like(F.col("text"), F.col("_pattern"))
-    by_token = tokens.join(keyed, "_key").filter(confirmed)
-    patterns = terms.filter(F.col("_key").isNull())
-    by_pattern = posts.join(patterns, F.regexp_like(F.col("text"), F.col("_pattern")))
-    columns = ["term", "is_regex", *post_columns]
+    by_token = tokens.join(keyed, ["_key", "day"]).filter(confirmed)
+
+    patterns = terms.filter(F.col("_key").isNull()).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = posts.withColumn("_part", F.pmod(F.hash("text"), F.lit(parts))).withColumnRenamed("day", "_day")
+    here = (F.col("day") == F.col("_day")) & (patterns["_part"] == dealt["_part"])
+    # The patterns come first: a merge join takes one of them at a time through a part's posts.
+    by_pattern = patterns.hint("merge").join(dealt, here & F.regexp_like(F.col("text"), F.col("_pattern")))
+    columns = ["term", "is_regex", "day", *post_columns]
     return by_token.select(columns).unionByName(by_pattern.select(columns))

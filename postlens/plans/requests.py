@@ -57,9 +57,9 @@ def runnable_requests(requests: DataFrame) -> DataFrame:
 
 
 def keyword_matches(posts: DataFrame, runnable: DataFrame) -> DataFrame:
-    """The posts that each distinct keyword matches, on the days that any request searches."""
-    days = runnable.select(F.explode(F.sequence("first_day", "last_day")).alias("day")).distinct()
-    return match_terms(posts.select("day", "text").join(days, "day", "left_semi"), runnable)
+    """The posts that each distinct keyword matches, on the days that some request searches for it."""
+    asked = runnable.select("term", "is_regex", F.explode(F.sequence("first_day", "last_day")).alias("day")).distinct()
+    return match_terms(posts.select("day", "text"), asked)
 
 
 def for_each_request(counts: DataFrame, runnable: DataFrame) -> DataFrame:

@@ -185,10 +185,10 @@ def test_topics_of_shuffled_posts(spark):
 
 
 def test_each_distinct_keyword_is_matched_once(spark):
-    posts = spark.createDataFrame([(dt.date(2024, 1, 1), "orbit harbor lights"), (dt.date(2024, 1, 1), "ember orbit")],
-                                  "day date, text string")
+    posts = spark.createDataFrame([(dt.date(2024, 1, 1), "orbit harbor lights"), (dt.date(2024, 1, 1), "ember orbit"),
+                                   (dt.date(2024, 1, 2), "ember orbit")], "day date, text string")
     terms = [("orbit", False), ("harbor lights", False), ("emb[e3]r", True), ("lights harbor", False)]
-    once = spark.createDataFrame(terms, "term string, is_regex boolean")
+    once = spark.createDataFrame([(*t, dt.date(2024, 1, 1)) for t in terms], "term string, is_regex boolean, day date")
     _, want = spark_rows(match_terms(posts, once))
     _, got = spark_rows(match_terms(posts, once.unionByName(once).unionByName(once)))
     assert got == want and sum(want.values()) == 4
