@@ -25,7 +25,8 @@ SIZE = 8  # of an embedding
 LARGEST_CHUNK = 100_000  # words scored at once, unless one text is longer
 SAMPLE = 6000  # labelled texts that are fitted at most, a third of them toxic
 EPOCHS = 6
-THRESHOLD = 0.3  # for languages with too few labelled texts to calibrate
+THRESHOLD = 0.3  # before any text is known
+USUAL_TEXTS = 40  # how many texts of a language outweigh the threshold of all
 
 
 def word_hashes(text: Column) -> Column:
@@ -49,6 +50,7 @@ class ConvolutionalClassifier:
         self.bias = np.zeros(len(WIDTHS) * FILTERS, np.float32)
         self.output = np.full(len(self.bias), 0.1, np.float32)
         self.offset = float(np.log(rate / (1 - rate)))
+        self.usual_threshold = THRESHOLD
         self.thresholds: dict[str | None, float] = {}
 
     @cached_property
@@ -165,26 +167,26 @@ def fit_classifier(texts: list[np.ndarray], labels: np.ndarray, langs: list[str
             batch = order[i:i + 32]
             model.learn([texts[j] for j in batch], labels[batch], weights[batch], 0.1 / (1 + epoch))
     scores = model.score([texts[i] for i in back])
+    model.usual_threshold = calibrate(scores, labels[back], THRESHOLD, of_clean, of_toxic)
     for lang in set(langs):
         own = np.array([langs[i] == lang for i in back], bool)
-        if own.any():
-            model.thresholds[lang] = calibrate(scores[own], labels[back][own], of_clean, of_toxic)
+        model.thresholds[lang] = calibrate(scores[own], labels[back][own], model.usual_threshold, of_clean, of_toxic)
     return model
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, of_clean: float = 1.0, of_toxic: float = 1.0,
-              least: int = 10) -> float:
-    """The threshold with the fewest errors; ``THRESHOLD`` with under ``least`` texts of a label.
+def calibrate(scores: np.ndarray, labels: np.ndarray, usual: float, of_clean: float = 1.0, of_toxic: float = 1.0) -> float:
+    """The threshold with the fewest errors, drawn towards ``usual`` where there are few texts.
 
     An error on a clean text counts ``of_clean`` times, one on a toxic text ``of_toxic`` times.
-    Of thresholds that are equally good it takes the one nearest to ``THRESHOLD``.
+    Of thresholds that are equally good the one nearest to ``usual`` counts. It weighs as
+    much as the rarer label has texts, and ``usual`` as much as ``USUAL_TEXTS``.
     """
-    if min(labels.sum(), len(labels) - labels.sum()) < least:
-        return THRESHOLD
     grid = np.arange(1, 100) / 100
     clean, toxic = scores[labels == 0], scores[labels > 0]
     errors = [of_clean * int((clean >= t).sum()) + of_toxic * int((toxic < t).sum()) for t in grid]
-    return float(min(zip(errors, np.abs(grid - THRESHOLD), grid))[2])
+    best = min(zip(errors, np.abs(grid - usual), grid))[2]
+    n = min(len(clean), len(toxic))
+    return float((n * best + USUAL_TEXTS * usual) / (n + USUAL_TEXTS))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ConvolutionalClassifier:
@@ -227,8 +229,8 @@ def toxicity_score(spark: SparkSession, model: ConvolutionalClassifier, text: Co
 
 
 def language_threshold(model: ConvolutionalClassifier, lang: Column) -> Column:
-    """The calibrated threshold of a language; ``THRESHOLD`` for others, null included."""
-    threshold = F.lit(THRESHOLD)
+    """The calibrated threshold of a language; the one of all texts for unknown languages."""
+    threshold = F.lit(model.usual_threshold)
     for name, value in model.thresholds.items():
         threshold = F.when(lang.eqNullSafe(F.lit(name)), F.lit(value)).otherwise(threshold)
     return threshold

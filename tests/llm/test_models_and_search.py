@@ -59,9 +59,10 @@ def test_toxicity_does_not_depend_on_the_size_of_the_sample(spark):
 
 
 def test_errors_weigh_as_much_as_their_label():
-    scores, labels = np.repeat([0.2, 0.4, 0.4, 0.8], [20, 10, 12, 10]), np.repeat([0, 0, 1, 1], [20, 10, 12, 10])
-    assert toxicity.calibrate(scores, labels) <= 0.4
-    assert toxicity.calibrate(scores, labels, 1.3, 0.3) > 0.4
+    counts = np.array([20, 10, 12, 10]) * 100
+    scores, labels = np.repeat([0.2, 0.4, 0.4, 0.8], counts), np.repeat([0, 0, 1, 1], counts)
+    assert toxicity.calibrate(scores, labels, 0.3) <= 0.4
+    assert toxicity.calibrate(scores, labels, 0.3, 1.3, 0.3) > 0.4
 
 
 def test_share_of_good_texts_comes_from_all_documents(spark, monkeypatch):
@@ -146,6 +147,13 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent):
     assert near_duplicates.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_more_text_hardly_moves_a_threshold():
+    scores, labels = np.tile([0.5, 0.9], 40), np.tile([0.0, 1.0], 40)  # 0.6 would suit best
+    found = [toxicity.calibrate(scores[:n], labels[:n], 0.3) for n in range(81)]
+    assert found[0] == found[1] == 0.3 and found[80] > 0.4
+    assert np.abs(np.diff(found)).max() < 0.01
+
+
 def test_page_text_keeps_the_article(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>Birds &amp; bees</h1><p>They  fly
