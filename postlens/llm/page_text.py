@@ -45,8 +45,10 @@ LAYOUT_WORDS = {"banner", "breadcrumb", "breadcrumbs", "masthead", "menu", "nav"
 # First words of names that tell what a container has, not what it is.
 HAVING_WORDS = {"has", "with", "no", "without"}
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
+# In a tag, a quote opens a value only after an equals sign. What is never closed reaches to
+# the end of the page, so each character is read once.
+_ATTRIBUTES = r"""(?:[^=>]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW_TEXT}
 _SCRIPT_PARTS = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -63,14 +65,27 @@ LABELLED_BLOCKS = [
     (110, 0.1, 70, 0.0, 2, 0.0, 1, 1), (2, 0.0, 110, 0.1, 40, 0.0, 1, 1), (40, 0.0, 2, 0.0, 6, 0.1, 1, 1),
     (1, 0.0, 1, 0.0, 1, 0.0, 1, 1), (5, 1.0, 60, 0.0, 70, 0.0, 1, 1), (15, 0.5, 30, 0.0, 45, 0.0, 1, 1),
     (3, 0.0, 12, 0.0, 9, 0.2, 1, 1), (300, 0.0, 9, 0.0, 6, 0.1, 1, 1), (1, 1.0, 5, 0.2, 3, 0.0, 1, 1),
+    # Short text among links or short text belongs to the article that it stands in.
+    (4, 0.0, 3, 1.0, 2, 1.0, 1, 1), (5, 0.0, 4, 0.9, 3, 0.0, 1, 1), (3, 0.0, 2, 0.0, 0, 0.0, 1, 1),
+    (6, 0.2, 3, 1.0, 0, 0.0, 1, 1), (2, 0.0, 1, 1.0, 4, 0.0, 1, 1), (2, 0.0, 0, 0.0, 2, 1.0, 1, 1),
+    # Unmarked text with few links, alone, first, last or next to a menu.
     (60, 0.0, 5, 0.0, 80, 0.0, 0, 1), (80, 0.0, 60, 0.0, 35, 0.1, 0, 1), (35, 0.1, 80, 0.0, 5, 0.8, 0, 1),
     (25, 0.0, 3, 1.0, 50, 0.0, 0, 1), (150, 0.2, 2, 1.0, 2, 1.0, 0, 1), (20, 0.0, 40, 0.0, 30, 0.0, 0, 1),
+    (45, 0.0, 0, 0.0, 0, 0.0, 0, 1), (90, 0.1, 0, 0.0, 0, 0.0, 0, 1), (30, 0.0, 70, 0.0, 0, 0.0, 0, 1),
+    (12, 0.0, 0, 0.0, 0, 0.0, 0, 1), (12, 0.0, 50, 0.0, 2, 1.0, 0, 1), (14, 0.1, 80, 0.0, 0, 0.0, 0, 1),
+    (18, 0.1, 22, 0.0, 40, 0.0, 0, 1), (16, 0.3, 2, 1.0, 3, 1.0, 0, 1), (40, 0.4, 6, 0.9, 20, 0.8, 0, 1),
+    # Short unmarked text belongs to the text before or after it.
     (6, 0.0, 55, 0.0, 70, 0.0, 0, 1), (2, 0.0, 40, 0.0, 90, 0.0, 0, 1), (7, 0.0, 2, 1.0, 60, 0.0, 0, 1),
-    (4, 0.0, 30, 0.0, 45, 0.0, 0, 1), (9, 0.0, 3, 0.0, 75, 0.0, 0, 1), (18, 0.1, 22, 0.0, 40, 0.0, 0, 1),
+    (4, 0.0, 30, 0.0, 45, 0.0, 0, 1), (9, 0.0, 3, 0.0, 75, 0.0, 0, 1), (3, 0.0, 0, 0.0, 40, 0.0, 0, 1),
+    (5, 0.0, 60, 0.0, 2, 1.0, 0, 1), (2, 0.0, 60, 0.0, 3, 1.0, 0, 1), (8, 0.0, 35, 0.0, 1, 1.0, 0, 1),
+    (4, 0.0, 90, 0.0, 0, 0.0, 0, 1), (1, 0.0, 25, 0.0, 0, 0.0, 0, 1), (6, 0.2, 45, 0.1, 2, 0.5, 0, 1),
+    # Links, whatever stands beside them, and short text among links.
     (2, 1.0, 3, 1.0, 2, 1.0, 0, 0), (1, 1.0, 0, 0.0, 2, 1.0, 0, 0), (4, 0.9, 60, 0.0, 3, 1.0, 0, 0),
     (12, 0.8, 5, 1.0, 6, 0.9, 0, 0), (40, 0.7, 6, 0.9, 20, 0.8, 0, 0), (3, 1.0, 2, 1.0, 80, 0.0, 0, 0),
+    (1, 1.0, 80, 0.0, 1, 1.0, 0, 0), (2, 1.0, 50, 0.0, 0, 0.0, 0, 0), (1, 1.0, 1, 1.0, 0, 0.0, 0, 0),
+    (15, 0.9, 70, 0.0, 90, 0.0, 0, 0), (25, 0.8, 0, 0.0, 0, 0.0, 0, 0), (3, 0.7, 40, 0.0, 60, 0.0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0), (5, 0.0, 4, 0.9, 3, 0.0, 0, 0), (3, 0.0, 2, 0.0, 0, 0.0, 0, 0),
-    (6, 0.2, 3, 1.0, 0, 0.0, 0, 0), (2, 0.0, 60, 0.0, 3, 1.0, 0, 0), (5, 0.0, 90, 0.0, 2, 0.5, 0, 0),
+    (6, 0.2, 3, 1.0, 0, 0.0, 0, 0), (2, 0.0, 1, 1.0, 4, 0.0, 0, 0), (2, 0.0, 0, 0.0, 2, 1.0, 0, 0),
 ]
 
 
@@ -98,12 +113,14 @@ def _side_words(attributes: str) -> set[str]:
 def _region(tag: str, attributes: str, around: int, lifted_by: set[str]) -> tuple[int, set[str]]:
     """The region of what an element holds, and which main elements in it lift a side region.
 
-    A side element is never lifted. A name may mislead: ``main`` lifts any region that only
+    A side element is never lifted, except for a form, which may hold a whole page. A name may mislead: ``main`` lifts any region that only
     a name marks, and ``article`` one that is named by layout words alone, since comments
     and teasers are articles too.
     """
     if tag in MAIN_ELEMENTS:
         return (1, set()) if around >= 0 or tag in lifted_by else (around, lifted_by)
+    if tag == "form":
+        return -1, set(lifted_by) if around < 0 else set(MAIN_ELEMENTS)
     if tag in SIDE_ELEMENTS:
         return -1, set()
     words = _side_words(attributes) if tag not in ("html", "body") and "=" in attributes else set()

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -204,6 +205,37 @@ def test_names_of_layout_containers_do_not_hide_the_main_text(start, kept):
     assert page_text.main_text(page) == (f"{LONG.strip()}\n\n{LONG.strip()}" if kept else "")
 
 
+SHORT = "The lake was calm and cold."
+MENU = "<ul><li><a href=/>Home</a></li><li><a href=/>News</a></li><li><a href=/>About us</a></li></ul>"
+
+
+@pytest.mark.parametrize("page,blocks", [
+    (f"<body><p>{LONG}</p></body>", [LONG]),
+    (f"<p>{LONG}</p><p>{SHORT}</p>{MENU}", [LONG, SHORT]),
+    (f"{MENU}<h1>Birds</h1><p>{LONG}</p><a href=/>more</a>", ["Birds", LONG]),
+    (f"<p>{LONG}</p>{MENU}", [LONG]),
+    (f"<article><p class='lead'\">{LONG}</p><p title=it's>{SHORT}</p></article>", [LONG, SHORT]),
+    (f"<form action=x><main><article><p>{LONG}</p></article></main></form>", [LONG]),
+    (f"<form><article><p>{LONG}</p></article></form>", [LONG]),
+    (f"<p>{LONG}</p><form><p>{SHORT}</p></form>", [LONG]),
+    (f"<nav><form><main><p>{LONG}</p></main></form></nav>", []),
+])
+def test_page_text_without_marked_regions(page, blocks):
+    assert page_text.main_text(page) == "\n\n".join(b.strip() for b in blocks)
+
+
+def test_link_density_alone_decides_an_unmarked_block():
+    verdict = lambda share: page_text.is_main(page_text.trained_tree(), np.array([30, share, 40, 0.0, 20, 0.0, 0]))
+    assert verdict(0.1) and not verdict(0.9)
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', '<a title="', "<a b='x\" ", "<!-- ", "<", "</", "<p class ", "<script>"])
+def test_unclosed_markup_is_read_once(part):
+    started = time.perf_counter()
+    page_text.main_text(part * (1_000_000 // len(part)) + '"')
+    assert time.perf_counter() - started < 1
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     folder = data_dir("sf0.001")
     docs = table(spark, "sf0.001", "documents").withColumns({"toxic": F.lit("x"), "target": F.lit(None).cast("string"), "size": F.lit(1)})
