@@ -9,10 +9,11 @@ fewer documents a group has.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.common import join_groups, words
@@ -21,6 +22,7 @@ SYMBOLS = "#*$%&|<>"
 # Measures with a threshold, and the least distance above the upper quartile at which
 # a value counts as unusual, since in many groups nearly all values are equal.
 MEASURES = {"symbols_per_word": 0.1, "capital_share": 0.1, "repeated_line_share": 0.2}
+RANGE = 1.02  # greatest by smallest value of a sketch's range
 FENCE = 3.0  # quartile distances above the upper quartile
 EVEN_GROUP = 50  # documents at which a group's own thresholds count as much as its language's
 
@@ -75,23 +77,40 @@ def with_measures(df: DataFrame) -> DataFrame:
             .withColumn("repeated_line_share", share("n_dup_lines", "n_lines")))
 
 
+def quantile_sketches(measured: DataFrame, lang: str, source: str) -> DataFrame:
+    """How many rows of each language and source have a measure within each narrow range of values.
+
+    Ranges grow with the values, so a quantile is off by 1% at most and a sketch stays small.
+    Counts of the same range add up: sketches merge exactly, in any order.
+    """
+    bin_of = lambda m: F.when(F.col(m) > 0, F.ceil(F.log(m) / math.log(RANGE))).cast("int")
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), bin_of(m).alias("bin")) for m in MEASURES]))
+    rows = measured.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"), each.alias("_m"))
+    return rows.groupBy("_lang", "_source", "_m.measure", "_m.bin").agg(F.count(F.lit(1)).alias("n"))
+
+
+def fences(sketches: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Rows (``_n``) and upper fence of each measure, for the merged sketches of each of ``keys``."""
+    merged = sketches.groupBy(*keys, "measure", "bin").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "measure")
+    value = F.coalesce(2 * F.pow(F.lit(RANGE), F.col("bin")) / (1 + RANGE), F.lit(0.0))  # no bin: 0
+    ranked = merged.select(*keys, "measure", value.alias("value"), F.sum("n").over(group).alias("_n"),
+                           F.sum("n").over(group.orderBy(F.col("bin").asc_nulls_first())).alias("upto"))
+    quartile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("_n"), F.col("value")))
+    least = F.element_at(F.create_map(*[F.lit(x) for pair in MEASURES.items() for x in pair]), F.col("measure"))
+    found = ranked.groupBy(*keys, "measure").agg(F.max("_n").alias("_n"), quartile(0.25).alias("low"), quartile(0.75).alias("high"))
+    return found.select(*keys, "measure", "_n", (F.col("high") + F.greatest(least, FENCE * (F.col("high") - F.col("low")))).alias(name))
+
+
 def adaptive_thresholds(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """One row per language and source with ``max_<measure>`` for each measure."""
-    by_source = measured.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    by_lang = by_source.groupBy(F.col("_lang").alias("_of")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES])
-    both = by_source.join(by_lang, F.col("_lang").eqNullSafe(F.col("_of")))
-
-    def limit(m: str, least: float) -> Column:
-        def fence(sketch: str) -> Column:
-            low, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.75))
-            return high + F.greatest(F.lit(least), FENCE * (high - low))
-
-        own = F.col("_n") / (F.col("_n") + EVEN_GROUP)
-        return (own * fence(m) + (1 - own) * fence(f"{m}_all")).alias(f"max_{m}")
-
-    return both.select("_lang", "_source", *[limit(m, least) for m, least in MEASURES.items()])
+    """One row per language and source with ``max_<measure>`` for each measure; equal rows give equal thresholds."""
+    sketches = quantile_sketches(measured, lang, source)
+    by_source = fences(sketches, ["_lang", "_source"], "own")
+    by_lang = fences(sketches, ["_lang"], "usual").select(F.col("_lang").alias("_of"), F.col("measure").alias("_measure"), "usual")
+    both = by_source.join(by_lang, F.col("_lang").eqNullSafe(F.col("_of")) & (F.col("measure") == F.col("_measure")))
+    weight = F.col("_n") / (F.col("_n") + EVEN_GROUP)
+    limit = weight * F.col("own") + (1 - weight) * F.col("usual")
+    return both.groupBy("_lang", "_source").agg(*[F.max(F.when(F.col("measure") == m, limit)).alias(f"max_{m}") for m in MEASURES])
 
 
 def judge(counted: DataFrame, lang: str = "lang", source: str = "source", row_id: str = "doc_id") -> DataFrame:

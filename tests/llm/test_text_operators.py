@@ -196,6 +196,50 @@ def test_thresholds_change_little_with_each_document(spark):
     assert limits[0] > 1.5 and limits[3] < 0.15
 
 
+def test_thresholds_are_reproducible_and_near_exact_quartiles(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") % 3 == 0, None).otherwise("en").alias("lang"), F.lit("web").alias("source"), "id",
+                                      *[(F.pmod(F.xxhash64("id", F.lit(m)), F.lit(5000)) / 1000).alias(m) for m in quality_rules.MEASURES])
+    results = [sorted(map(tuple, quality_rules.adaptive_thresholds(rows.repartition(n, "id")).collect()), key=str) for n in (1, 3, 8)]
+    assert results[0] == results[1] == results[2] and len(results[0]) == 2
+    # Values spread evenly from 0 to 5: quartiles at 1.25 and 3.75.
+    assert all(abs(limit - (3.75 + 3 * 2.5)) < 0.4 for row in results[0] for limit in row[2:])
+
+
+def plain_verdicts(counted):
+    """``base_failed`` and ``kept`` from exact quartiles of each group."""
+    measure = {"symbols_per_word": ("n_symbols", "n_words"), "capital_share": ("n_capitals", "word_chars"), "repeated_line_share": ("n_dup_lines", "n_lines")}
+    value = lambda r, m: r[measure[m][0]] / max(1, r[measure[m][1]])
+
+    def fence(rows, m):
+        ordered = sorted(value(r, m) for r in rows)
+        low, high = (ordered[max(0, -(-len(ordered) * q // 4) - 1)] for q in (1, 3))
+        return high + max(quality_rules.MEASURES[m], 3 * (high - low))
+
+    groups, langs = defaultdict(list), defaultdict(list)
+    for r in counted:
+        groups[r["lang"], r["source"]].append(r)
+        langs[r["lang"]].append(r)
+    verdicts = {}
+    for (lang, _), rows in groups.items():
+        own = len(rows) / (len(rows) + quality_rules.EVEN_GROUP)
+        limits = {m: own * fence(rows, m) + (1 - own) * fence(langs[lang], m) for m in measure}
+        for r in rows:
+            failed = r["n_words"] < 50 or 100 * r["n_repeat_words"] > 50 * r["n_words"]
+            near = any(abs(value(r, m) - limits[m]) < 0.03 * limits[m] for m in measure)
+            verdicts[r["doc_id"]] = failed, None if near and not failed else not failed and all(value(r, m) <= limits[m] for m in measure)
+    return verdicts
+
+
+def test_verdicts_equal_those_of_exact_quartiles(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
+    counted = quality_rules.with_text_counts(docs).drop("text").cache()
+    want = plain_verdicts(counted.collect())
+    got = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in quality_rules.judge(counted).collect()}
+    clear = {i for i, (_, kept) in want.items() if kept is not None}
+    assert len(clear) > 0.95 * len(want) and {i: got[i] for i in clear} == {i: want[i] for i in clear}
+    assert {kept for _, kept in got.values()} == {True, False}
+
+
 def test_rules_on_odd_and_empty_tables(spark):
     counted = quality_rules.with_text_counts(odd_documents(spark))
     judged = quality_rules.judge(counted)
