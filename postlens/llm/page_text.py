@@ -68,6 +68,9 @@ LABELLED_BLOCKS = [
     # Short text among links or short text belongs to the article that it stands in.
     (4, 0.0, 3, 1.0, 2, 1.0, 1, 1), (5, 0.0, 4, 0.9, 3, 0.0, 1, 1), (3, 0.0, 2, 0.0, 0, 0.0, 1, 1),
     (6, 0.2, 3, 1.0, 0, 0.0, 1, 1), (2, 0.0, 1, 1.0, 4, 0.0, 1, 1), (2, 0.0, 0, 0.0, 2, 1.0, 1, 1),
+    # A link next to other links is a menu there too.
+    (2, 1.0, 3, 1.0, 2, 1.0, 1, 0), (1, 1.0, 80, 0.0, 1, 1.0, 1, 0), (1, 1.0, 1, 1.0, 0, 0.0, 1, 0),
+    (3, 1.0, 40, 0.0, 2, 1.0, 1, 0), (2, 1.0, 2, 1.0, 0, 0.0, 1, 0), (1, 1.0, 1, 1.0, 1, 1.0, 1, 0),
     # Unmarked text with few links, alone, first, last or next to a menu.
     (60, 0.0, 5, 0.0, 80, 0.0, 0, 1), (80, 0.0, 60, 0.0, 35, 0.1, 0, 1), (35, 0.1, 80, 0.0, 5, 0.8, 0, 1),
     (25, 0.0, 3, 1.0, 50, 0.0, 0, 1), (150, 0.2, 2, 1.0, 2, 1.0, 0, 1), (20, 0.0, 40, 0.0, 30, 0.0, 0, 1),
