@@ -35,3 +35,15 @@ def join_groups(df: DataFrame, groups: DataFrame, same: Column, row_id: str, sal
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.lit("salt"), row_id), F.lit(salts)))
     copies = groups.withColumn("_salt_of_group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return salted.join(copies, same & (F.col("_salt") == F.col("_salt_of_group"))).drop("_salt", "_salt_of_group")
+
+
+def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], total: int, most: int = 10_000) -> DataFrame:
+    """Inner join of ``rows`` to ``keys``, which has one row per key and in ``n`` the number of its rows.
+
+    At most ``most`` keys hold more than one in ``most`` of all ``total`` rows. Only these
+    are broadcast, so no task of the shuffle for the others meets a hot key.
+    """
+    common = F.col("n") * most > total
+    often = keys.where(common)
+    others = rows.join(F.broadcast(often.select(on)), on, "left_anti").join(keys.where(~common), on)
+    return rows.join(F.broadcast(often), on).unionByName(others)

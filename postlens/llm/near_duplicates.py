@@ -8,9 +8,12 @@
 2. Bands of bins become bucket keys. Equal sets count once. Documents that share a
    bucket are tied to the bucket's smallest id, and connected ties form a cluster:
    links exist only within clusters.
-3. Within a cluster the full sets are compared exactly, in blocks, and only as many
-   links leave a block as connect its documents. Large clusters are split so that every
-   two documents meet in some block.
+3. Within a cluster the full sets are compared exactly, as one block. Texts from one form
+   are often half alike, which makes clusters too large for a block. Those are first split
+   by rare shingles: two sets at the threshold always share one of the rarest of each, so
+   documents that only share the form part. What is still too large consists of copies of a
+   few texts. Its documents meet a few representatives first, and then only documents that
+   these left apart from the largest group are compared with all others.
 4. Connected links give the final groups.
 """
 
@@ -25,13 +28,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.common import ASCII_UPPER, stored, words
+from postlens.llm.common import ASCII_UPPER, join_counted, stored, words
 from postlens.llm.toxicity import list_rows
 
 BAND_ROWS = 8
 MISSED = 1e-5  # chance that two documents exactly at the threshold share no bucket
 BLOCK_DOCUMENTS = 800
 BLOCK_SHINGLES = 2_000_000
+REPRESENTATIVES = 16
 COLUMNS_AT_ONCE = 4096
 DOCUMENTS_AT_ONCE = 500
 
@@ -182,32 +186,119 @@ def links_in_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     return np.array(found, np.int64).reshape(-1, 2)
 
 
-def confirmed_links(docs: DataFrame, clusters: DataFrame, row_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Links between different sets, confirmed on the full sets: ``a``, ``b``.
+def clusters_by_key(keyed: DataFrame) -> DataFrame:
+    """``id`` and ``cluster`` of all ids that share a key with another one; ``keyed`` has ``id`` and ``key``."""
+    shared = keyed.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b <> most")
+    tied = connected(keyed.join(shared, "key").where("id <> b").select(F.col("id").alias("a"), "b"))
+    return tied.unionByName(tied.select(F.col("least").alias("id"), "least").distinct()).withColumnRenamed("least", "cluster")
+
+
+def parts_needed(n: Column, shingles: Column) -> Column:
+    """Into how many parts ``n`` documents are dealt so that two parts make one block."""
+    return F.greatest(F.ceil(2 * n / BLOCK_DOCUMENTS), F.ceil(2 * shingles / BLOCK_SHINGLES)).cast("int")
 
-    ``clusters`` has ``id``, ``cluster`` and ``n_shingles``. A cluster too large for one
-    block is dealt into parts, and each pair of parts meets in a block of its own.
-    """
-    totals = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("weight"))
-    parts = F.greatest(F.ceil(2 * F.col("n") / BLOCK_DOCUMENTS), F.ceil(2 * F.col("weight") / BLOCK_SHINGLES), F.lit(2)).cast("int")
-    parts = F.when((F.col("n") <= BLOCK_DOCUMENTS) & (F.col("weight") <= BLOCK_SHINGLES), 1).otherwise(parts)
-    placed = (clusters.join(totals.select("cluster", parts.alias("parts")), "cluster")
-              .select("id", "cluster", "parts", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part")))
-    own = F.col("part")
-    other = lambda k: (F.least(own, k) * F.col("parts") + F.greatest(own, k)).cast("long")
-    meets = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.col("parts") - 1), F.array(own)), other))
-    # Clusters have no size bound, so the join shuffles at every size instead of broadcasting small ones.
-    texts = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).join(placed.hint("merge"), "id")
-    blocks = (texts.withColumn("hashes", word_hashes(F.col("text"))).withColumn("block", F.explode(meets))
-              .select("cluster", "block", "id", "hashes"))
 
+def with_parts(clusters: DataFrame) -> DataFrame:
+    """Add to ``id``, ``cluster`` and ``n_shingles`` the cluster's ``parts``: 1 if all of it fits into a block."""
+    totals = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("_shingles"))
+    rows = clusters.agg(F.count(F.lit(1))).first()[0]
+    parts = parts_needed(F.col("n"), F.col("_shingles"))
+    return (join_counted(clusters, totals, ["cluster"], rows)
+            .select("id", "cluster", "n_shingles", F.when(parts <= 2, 1).otherwise(parts).alias("parts")))
+
+
+def links_in_blocks(blocks: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``a``, ``b`` within each ``cluster`` and ``block``, from ``id`` and ``shingles``."""
     def compare(block: pa.Table) -> pa.Table:
-        ids, sets = block["id"].to_numpy(), [shingle_set(h, width) for h in list_rows(block["hashes"])]
-        found = links_in_block(ids, sets, percent)
+        found = links_in_block(block["id"].to_numpy(), list_rows(block["shingles"]), percent)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    return blocks.groupBy("cluster", "block").applyInArrow(compare, "a long, b long")
+    return (blocks.select("cluster", F.col("block").cast("long").alias("block"), "id", "shingles")
+            .groupBy("cluster", "block").applyInArrow(compare, "a long, b long"))
+
+
+def rare_shingle_clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """Split clusters: ``id`` and ``cluster`` of documents tied by shingles that are rare in their old cluster.
+
+    A set of n shingles shares at least ``percent`` hundredths of them with every set it is
+    linked to. So if all sets are sorted alike, rarest shingles first, linked sets have one in
+    common before the rest is too short. A shingle that no other document has ties nothing.
+    """
+    n = F.size("shingles")
+    first = n - F.floor((percent * n + 99) / 100) + 1
+    each = sets.select("id", "cluster", F.xxhash64("id", "shingles").alias("_set"), n.alias("_size"), first.alias("_first"),
+                       F.explode("shingles").alias("shingle"))
+    counts = stored(each.groupBy("cluster", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shingle-counts")
+    total = sets.agg(F.sum(n)).first()[0]
+    common = (join_counted(each, counts, ["cluster", "shingle"], total)
+              .groupBy("id", "cluster", "_set", "_size", "_first")
+              .agg(F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("_shared")))
+    left = F.greatest(F.col("_first") - (F.col("_size") - F.size("_shared")), F.lit(0)).cast("int")
+    rare = common.select("id", "cluster", F.explode(F.slice("_shared", F.lit(1), left)).alias("_rare"))
+    return clusters_by_key(stored(rare.select("id", F.xxhash64("cluster", "_rare.shingle").alias("key")), "rare-shingles"))
+
+
+def links_by_representatives(sets: DataFrame, percent: int) -> DataFrame:
+    """Links in clusters too large for a block, from ``id``, ``cluster``, ``parts`` and ``shingles``.
+
+    The first pass deals a cluster into parts, and each part also gets the representatives.
+    Documents in the largest group that this finds need no comparison with each other. The
+    second pass deals them and the rest into parts of their own, and every part of the rest
+    meets all other parts.
+    """
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    turn = F.pmod(F.xxhash64(F.lit("turn"), "id"), F.lit(REPRESENTATIVES))
+    chosen = sets.groupBy("cluster", turn.alias("_turn")).agg(F.min("id").alias("id")).select("cluster", "id")
+    copies = (sets.join(chosen, ["cluster", "id"], "left_semi").withColumn("_own", own)
+              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))
+              .where("block <> _own").drop("_own"))
+    near = stored(links_in_blocks(sets.withColumn("block", own).unionByName(copies), percent), "links")
+
+    groups = connected(near).withColumnRenamed("least", "_group")
+    facts = stored(sets.select("id", "cluster", F.size("shingles").alias("n_shingles")).join(groups, "id", "left")
+                   .withColumn("_group", F.coalesce("_group", "id")), "groups")
+    sizes = facts.groupBy("cluster", "_group").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("_shingles"))
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("n", "_group", "_shingles")).alias("_most"), F.sum("n").alias("_n"),
+                                           F.sum("_shingles").alias("_all"))
+    dealt = largest.where("_n > _most.n").select(
+        "cluster", F.col("_n").alias("n"), F.col("_most._group").alias("_largest"),
+        parts_needed(F.col("_most.n"), F.col("_most._shingles")).alias("_main"),
+        parts_needed(F.col("_n") - F.col("_most.n"), F.col("_all") - F.col("_most._shingles")).alias("_rest"))
+    placed = join_counted(facts, dealt, ["cluster"], facts.agg(F.count(F.lit(1))).first()[0])
+    apart = F.col("_group") != F.col("_largest")
+    part = F.when(apart, F.pmod(F.xxhash64("id"), F.col("_rest"))).otherwise(F.col("_rest") + F.pmod(F.xxhash64("id"), F.col("_main")))
+    partners = F.sequence(F.lit(0).cast("long"), F.when(apart, F.col("_rest") + F.col("_main")).otherwise(F.col("_rest")).cast("long") - 1)
+    meets = F.transform(F.array_except(partners, F.array("_part")),
+                        lambda k: F.least("_part", k) * (F.col("_rest") + F.col("_main")) + F.greatest("_part", k))
+    blocks = placed.withColumn("_part", part.cast("long")).select("id", "cluster", meets.alias("_blocks")).distinct()
+    left = sets.join(blocks, ["cluster", "id"]).withColumn("block", F.explode("_blocks"))
+    return near.unionByName(links_in_blocks(left, percent))
+
+
+def confirmed_links(docs: DataFrame, clusters: DataFrame, row_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """Links between different sets, confirmed on the full sets: ``a``, ``b``.
+
+    ``clusters`` has ``id``, ``cluster`` and ``n_shingles``.
+    """
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(h, width) for h in list_rows(batch["hashes"])]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["cluster"], batch["parts"], list_column(sets)],
+                                             ["id", "cluster", "parts", "shingles"])
+
+    # Clusters have no size bound, so the join shuffles at every size instead of broadcasting small ones.
+    texts = (docs.select(F.col(row_id).alias("id"), F.col(text).alias("text")).join(with_parts(clusters).hint("merge"), "id")
+             .select("id", "cluster", "parts", word_hashes(F.col("text")).alias("hashes")))
+    sets = stored(texts.mapInArrow(shingle, "id long, cluster long, parts int, shingles array<long>"), "sets")
+    whole = lambda df: links_in_blocks(df.where("parts = 1").withColumn("block", F.lit(0)), percent)
+    large = sets.where("parts > 1")
+    if large.isEmpty():
+        return whole(sets)
+    split = rare_shingle_clusters(large, percent)
+    sized = with_parts(stored(large.select("id", F.size("shingles").alias("n_shingles")).join(split, "id"), "clusters"))
+    narrow = stored(large.select("id", "shingles").join(sized.drop("n_shingles").distinct(), "id"), "sets")
+    links, still_large = whole(sets).unionByName(whole(narrow)), narrow.where("parts > 1")
+    return links if still_large.isEmpty() else links.unionByName(links_by_representatives(still_large, percent))
 
 
 def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -221,16 +312,13 @@ def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     """
     signed = stored(signatures(docs, row_id, text, width, percent), "signatures")
     filled = signed.where("n_shingles > 0")
-    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    reps = filled.join(firsts, ["digest", "doc_id"], "left_semi").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = reps.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most")).where("b <> most")
-    ties = reps.join(shared, "bucket").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
-    tied = connected(ties)
-    tied = tied.unionByName(tied.select(F.col("least").alias("id"), "least").distinct()).withColumnRenamed("least", "cluster")
+    firsts = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")), "distinct-sets")
+    reps = filled.join(firsts, ["digest", "doc_id"], "left_semi").select(F.col("doc_id").alias("id"), F.explode("buckets").alias("key"))
     sizes = filled.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n_shingles"))
-    groups = connected(confirmed_links(docs, stored(tied.join(sizes, "id"), "clusters"), row_id, text, width, percent))
+    groups = connected(confirmed_links(docs, stored(clusters_by_key(reps).join(sizes, "id"), "clusters"), row_id, text, width, percent))
     # Equal sets share their first document's group.
     named = (firsts.withColumnRenamed("doc_id", "id").join(groups, "id", "left")
-             .select("digest", F.coalesce("least", "id").alias("component_id")))
-    return (signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+             .select("digest", "n", F.coalesce("least", "id").alias("component_id")))
+    alike = join_counted(filled.select("doc_id", "n_shingles", "digest"), named, ["digest"], filled.count())
+    columns = ["doc_id", "n_shingles", "component_id"]
+    return alike.select(columns).unionByName(signed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).select(columns))

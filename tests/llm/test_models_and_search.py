@@ -148,6 +148,34 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent):
     assert near_duplicates.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_texts_from_one_form_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 50)
+    random = np.random.default_rng(3)
+    form = [f"form{i}" for i in range(110)]
+    fill = lambda: [f"w{i}" for i in random.integers(0, 100_000, 30)]
+
+    def compared(n: int) -> int:
+        """Pairs that met in blocks for ``n`` texts that are about 65% alike, two of which are near copies."""
+        texts = [form + fill() for _ in range(n)]
+        texts[n - 1] = texts[0][:-1] + ["other"]
+        docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        met, compare = [], near_duplicates.links_in_blocks
+
+        def counted(blocks, percent):
+            sizes = blocks.groupBy("cluster", "block").count()
+            met.append(sizes.agg(F.coalesce(F.sum(F.expr("count * (count - 1) / 2")), F.lit(0))).first()[0])
+            return compare(blocks, percent)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(near_duplicates, "links_in_blocks", counted)
+            found = near_duplicates.near_duplicates(docs).where("doc_id <> component_id").collect()
+        assert [(r["doc_id"], r["component_id"]) for r in found] == [(n - 1, 0)]
+        return sum(met)
+
+    few, many = compared(300), compared(600)
+    assert many <= 3 * max(few, 600)
+
+
 def test_one_more_text_hardly_moves_a_threshold():
     scores, labels = np.tile([0.5, 0.9], 40), np.tile([0.0, 1.0], 40)  # 0.6 would suit best
     found = [toxicity.calibrate(scores[:n], labels[:n], 0.3) for n in range(81)]
