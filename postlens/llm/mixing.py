@@ -74,7 +74,7 @@ def mix_sources(docs: DataFrame, row_id: str = "doc_id", source: str = "source",
     ``size`` and ``weight`` name columns without nulls; weights are above 0. Documents
     without a source form a source of their own. Rows with the same id share their
     draw and are taken or left together. A document of size 0 is taken as its draw
-    says. An empty table stays empty.
+    says. No document is taken more than ``most`` times. An empty table stays empty.
     """
     drawn = (docs.drop("source_size", "target", "copies")
              .withColumn("_key", sampling_key(F.col(row_id), F.col(weight), seed))
@@ -107,5 +107,5 @@ def mix_sources(docs: DataFrame, row_id: str = "doc_id", source: str = "source",
     # Without a last range the rest takes the whole source.
     chosen = F.coalesce(chosen, F.lit(True))
     return (join_groups(drawn, cuts, F.col(source).eqNullSafe(F.col("_source")), row_id)
-            .withColumn("copies", F.col("_passes") + chosen.cast("int"))
+            .withColumn("copies", F.least(F.col("_passes") + chosen.cast("int"), F.lit(most)))
             .drop("_source", "_key", "_range", "_passes", "_last_range", "_last_key"))

@@ -138,6 +138,13 @@ def test_mix_takes_whole_passes_then_a_sample(spark):
         assert abs(sum(r["copies"] * r["size"] for r in own) - own[0]["target"]) <= 50
 
 
+def test_empty_documents_are_taken_no_more_often_than_others(spark):
+    docs = spark.range(900).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 90, "a").otherwise("b").alias("source"),
+                                   (F.col("id") % 2 * 10).alias("size"), F.lit(0.5).alias("weight"))
+    copies = [r["copies"] for r in mixing.mix_sources(docs).where("source = 'a'").collect()]
+    assert copies == [3] * 90
+
+
 def test_heavier_documents_are_taken_more_often(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"),
                                     F.lit(10).alias("size"), F.when(F.col("id") % 4 < 2, 1.0).otherwise(0.2).alias("weight"))
