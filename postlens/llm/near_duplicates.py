@@ -146,8 +146,8 @@ def connected(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("id"), F.col("b").alias("least"))
         before = state
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count(F.lit(1)).alias("n"))
+        larger = join_counted(around.where("b > a"), least, ["a"], 2 * state[0]).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(ordered(smaller.unionByName(least.withColumnRenamed("least", "b"))), "links")
