@@ -218,3 +218,21 @@ def test_first_deliveries_whatever_the_cut(spark, scratch_dir, cuts):
 def test_first_delivery_stream_equals_batch(spark):
     folder = data_dir("odd")
     assert spark_rows(jobs.first_delivery_stream(spark, folder)) == spark_rows(jobs.first_delivery_ingest(spark, folder))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_feed_table_stored_as_a_file_or_as_a_folder(spark, scratch_dir, parts):
+    """Author volumes of a feed whose table is a single file or a folder of several."""
+    feed = pq.read_table(f"{data_dir('sf0.001')}/status_stream.parquet")
+    table = os.path.join(scratch_dir, "status_stream.parquet")
+    if parts == 1:
+        pq.write_table(feed, table)
+    else:
+        os.mkdir(table)
+        size = -(-len(feed) // parts)
+        for i in range(parts):
+            pq.write_table(feed.slice(i * size, size), f"{table}/part-{i}.parquet")
+    _, want = spark_rows(jobs.author_volume_stream(spark, data_dir("sf0.001")))
+    _, got = spark_rows(jobs.author_volume_stream(spark, scratch_dir))
+    assert got == want and sum(want.values()) > 0
+    assert jobs.read_status_stream(spark, scratch_dir).count() == len(feed)
