@@ -98,3 +98,24 @@ def is_valid_pattern(pattern: Column) -> Column:
 def literal_terms(keywords: str | Iterable[str]) -> list[str]:
     """Distinct literal keywords, validated."""
     return list(dict.fromkeys(_as_list(keywords)))
+
+
+# Plain characters that an alternative of a pattern starts with, and those that are whole words.
+_START = r"^[^.\[\]{}?*+^$\s]*"
+_WHOLE = r"^[^.\[\]{}?*+^$\s]+(?:\s(?:[^?*+{]|\z)|\z)"
+
+
+def first_word_keys(pattern: Column) -> Column:
+    """Keys of which every text that a bounded Java pattern matches has one; null if that is not certain.
+
+    A key is a whole word, or a space and the first two characters of a word. Patterns with
+    brackets or backslashes have none, since these can change what characters mean.
+    """
+    def key(part: Column) -> Column:
+        start = F.regexp_extract(part, _START, 0)
+        # A quantifier may leave out the character before it.
+        sure = F.length(start) - part.rlike(_START + "[?*+{]").cast("int")
+        return F.when(part.rlike(_WHOLE), start).when(sure >= 2, F.concat(F.lit(" "), F.substring(start, 1, 2)))
+
+    keys = F.array_distinct(F.transform(F.split(pattern, "\\|", -1), key))
+    return F.when(~pattern.rlike(r"[()\\]") & ~F.exists(keys, lambda k: k.isNull()), keys)
