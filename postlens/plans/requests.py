@@ -9,6 +9,7 @@ from postlens.functions.dates import lookback_offset, utc_date
 from postlens.functions.match import is_valid_pattern
 from postlens.operators.multisearch import match_terms
 from postlens.plans.report import count_items, ranked_sections
+from postlens.session import checkpoint_root
 
 OK = "ok"
 EMPTY = "empty"
@@ -72,12 +73,18 @@ def request_reports(posts: DataFrame, requests: DataFrame) -> DataFrame:
     """The topic report of every runnable request, with ``request_id``.
 
     ``posts`` are English, emoji-free posts (any days); each request reads the days of
-    its own lookback. Tokens are counted once per keyword and day, so requests that
-    repeat a keyword only add these small counts up again.
+    its own lookback. Tokens are counted once per keyword and day and ranked once per
+    keyword and lookback; requests that repeat a search share its report. Counts and
+    reports grow with the posts, so they are never broadcast.
     """
     runnable = runnable_requests(requests)
-    counts = count_items(keyword_matches(posts, runnable), ["term", "is_regex", "day"])
-    return ranked_sections(for_each_request(counts, runnable), runnable.select("request_id"), ["request_id"])
+    search = ["term", "is_regex", "first_day", "last_day"]
+    searches = runnable.select(search).distinct()
+    checkpoint_root(posts.sparkSession)
+    counts = count_items(keyword_matches(posts, runnable), ["term", "is_regex", "day"]).checkpoint()
+    asked = searches.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    reports = ranked_sections(asked.join(counts.hint("merge"), ["term", "is_regex", "day"]), searches, search)
+    return runnable.join(reports.hint("merge"), search).select("request_id", "section", "rank", "token", "occurrences")
 
 
 def request_match_counts(posts: DataFrame, requests: DataFrame) -> DataFrame:

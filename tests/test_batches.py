@@ -21,7 +21,7 @@ from postlens.functions.match import keyword_pattern
 from postlens.operators.multisearch import match_terms
 from postlens.operators.posts import match_regex
 from postlens.plans import report, watchlist
-from postlens.plans.requests import validate_requests
+from postlens.plans.requests import request_reports, validate_requests
 from postlens.sources.tables import read_table
 
 from .compare import spark_rows
@@ -204,3 +204,25 @@ def test_a_pattern_is_judged_by_itself(spark, pattern, found):
             match_regex(posts, pattern)
     else:
         assert match_regex(posts, pattern).count() == found
+
+
+@pytest.mark.parametrize("pattern", ["orbit|ember", "or.it", "orbit?x", "orbit ?x", "or[b|m]it", "xy|or", "orbit$", "orbit |a", "x|", "c\\+\\+", "(?i)ORBIT", "^ember", "or?.*t", "o+", "em.er orbit"])
+def test_batched_patterns_find_what_single_searches_find(spark, pattern):
+    """Whatever a pattern starts with, it meets each post once and misses none."""
+    texts = ["orbit ember", "an or it b", "orbix", "orbi", "orbitx", "orbit x", "ormit", "xy or", "\torbit  a", "c++", "Orbit", "ooo", "ember\norbit", "x  y", ""]
+    posts = spark.createDataFrame([(dt.date(2024, 1, 1), t) for t in texts], "day date, text string")
+    terms = spark.createDataFrame([(pattern, True, dt.date(2024, 1, 1))], "term string, is_regex boolean, day date")
+    want = sorted(r["text"] for r in match_regex(posts, pattern).collect())
+    assert sorted(r["text"] for r in match_terms(posts, terms).collect()) == want
+
+
+def test_requests_for_the_same_search_get_the_same_report(spark):
+    day = dt.date(2024, 1, 5)
+    posts = spark.createDataFrame([(day, "orbit #a @b RT"), (day, "orbit #a"), (day, "ember")], "day date, text string")
+    at = dt.datetime(2024, 1, 5, 12)
+    asked = spark.createDataFrame([(1, at, "orbit", "Last 24h", False), (2, at, "orbit", "Last 24h", False), (3, at, "none", None, False)],
+                                  "request_id bigint, requested_at timestamp, keyword string, interval_label string, is_regex boolean")
+    reports = {i: sorted(tuple(r)[1:] for r in rows) for i, rows in
+               ((i, request_reports(posts, asked).where(F.col("request_id") == i).collect()) for i in (1, 2, 3))}
+    assert reports[1] == reports[2] == [("hashtags", 1, "#a", 2), ("matches", 1, None, 2), ("mentions", 1, "@b", 1), ("retweets", 1, "RT", 1)]
+    assert reports[3] == [("matches", 1, None, 0), ("retweets", 1, "RT", 0)]
