@@ -30,19 +30,20 @@ def influential_accounts(links: DataFrame, damping: float = DAMPING) -> DataFram
     What accounts without links hand out, and the share that all accounts get, are equal
     for everyone. They only scale the scores, so it is enough to start with 1 at each
     account, pass a damped share along the links until what is still on its way cannot
-    matter, and divide by the sum. Each step is checkpointed to shared storage.
+    matter, and divide by the sum. Each step is checkpointed to shared storage. Accounts
+    grow with the feed, so their scores are shuffled and never broadcast.
     """
     checkpoint_root(links.sparkSession)
     links = links.checkpoint()
     given = links.groupBy(F.col("source").alias("account")).agg(F.sum("links").alias("_given"))
-    shares = links.join(given, links["source"] == given["account"]).select(
+    shares = links.join(given.hint("merge"), links["source"] == given["account"]).select(
         "source", "target", (damping * F.col("links") / F.col("_given")).alias("_share")).checkpoint()
     ends = links.select(F.col("source").alias("account"), F.lit(0).cast("long").alias("retweets")).unionByName(
         links.select(F.col("target").alias("account"), F.col("links").alias("retweets")))
     accounts = ends.groupBy("account").agg(F.sum("retweets").alias("retweets")).checkpoint()
     steps = [accounts.select("account", F.lit(1.0).alias("score"))]
     while True:
-        passed = (shares.join(steps[-1], F.col("source") == F.col("account"))
+        passed = (shares.join(steps[-1].hint("merge"), F.col("source") == F.col("account"))
                   .groupBy(F.col("target").alias("account")).agg(F.sum(F.col("_share") * F.col("score")).alias("score")).checkpoint())
         steps.append(passed)
         moving = passed.agg(F.sum("score")).first()[0] or 0.0
@@ -50,7 +51,7 @@ def influential_accounts(links: DataFrame, damping: float = DAMPING) -> DataFram
             break
     scores = reduce(DataFrame.unionByName, steps).groupBy("account").agg(F.sum("score").alias("score"))
     total = scores.agg(F.sum("score")).scalar()
-    return accounts.join(scores, "account").select("account", "retweets", (F.col("score") / total).alias("score"))
+    return accounts.join(scores.hint("merge"), "account").select("account", "retweets", (F.col("score") / total).alias("score"))
 
 
 def account_communities(links: DataFrame, rounds: int = 20) -> DataFrame:
@@ -68,8 +69,8 @@ def account_communities(links: DataFrame, rounds: int = 20) -> DataFrame:
     own = near.groupBy("account").agg(F.max("links").alias("links")).checkpoint()
     labels = own.select("account", F.col("account").alias("community"))
     for _ in range(rounds):
-        votes = near.join(labels.withColumnRenamed("account", "other"), "other").select("account", "community", "links")
-        votes = votes.unionByName(own.join(labels, "account").select("account", "community", "links"))
+        votes = near.join(labels.withColumnRenamed("account", "other").hint("merge"), "other").select("account", "community", "links")
+        votes = votes.unionByName(own.join(labels.hint("merge"), "account").select("account", "community", "links"))
         counted = votes.groupBy("account", "community").agg(F.sum("links").alias("links"))
         chosen = counted.groupBy("account").agg(F.min(F.struct((-F.col("links")).alias("fewest"), "community")).alias("best"))
         labels = chosen.select("account", "best.community").checkpoint()

@@ -130,3 +130,11 @@ def test_communities(spark):
         assert got == plain_communities(links)
         if links is two:
             assert len({got[n] for n in "abcd"}) == len({got[n] for n in "wxyz"}) == 1 and got["a"] != got["z"] and "q" not in got
+
+
+def test_scores_of_accounts_are_not_broadcast(spark):
+    """Their number grows with the feed, so no step may collect them on the driver."""
+    links = spark.createDataFrame([("a", "b", 2), ("b", "c", 1), ("c", "a", 1)], "source string, target string, links long")
+    scored = influence.influential_accounts(links)
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert abs(sum(r["score"] for r in scored.collect()) - 1) < 1e-9
