@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.common import ASCII_UPPER, join_counted, stored, words
@@ -133,28 +133,27 @@ def signatures(docs: DataFrame, row_id: str, text: str, width: int, percent: int
 def connected(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every id in ``links`` (``a``, ``b``): ``id``, ``least``.
 
-    Alternates two steps until nothing changes: every id ties its larger neighbours to
-    the smallest id around it, then ties its smaller neighbours to the smallest of them.
-    Ids of one group end up tied directly to its smallest.
+    Alternates two steps: every id ties itself and its smaller neighbours to the smallest
+    of them, then its larger neighbours to the smallest id around it. This ends when every
+    id either has larger neighbours only or a single smaller one, the smallest of its group.
     """
-    ordered = lambda df: (df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                          .where("a <> b").distinct())
-    links, before = stored(ordered(links), "links"), None
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
     while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("least"))
-        before = state
-        around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count(F.lit(1)).alias("n"))
-        larger = join_counted(around.where("b > a"), least, ["a"], 2 * state[0]).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stored(ordered(smaller.unionByName(least.withColumnRenamed("least", "b"))), "links")
+        ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("smaller")), F.struct(F.col("b").alias("id"), F.lit(None).cast("long").alias("smaller")))
+        unsettled = (links.select(F.inline(ends)).groupBy("id")
+                     .agg(F.min("smaller").alias("least"), F.max("smaller").alias("most"), F.bool_or(F.isnull("smaller")).alias("has_larger"))
+                     .where("least < most OR least IS NOT NULL AND has_larger"))
+        if not unsettled.count():
+            return links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("least"))
+        least = F.min("b").over(Window.partitionBy("a"))
+        tied = (links.repartition("a").distinct().select("a", "b", least.alias("least"))
+                .select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a > b"))
+        lower = tied.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("_lower"))
+        links = stored(tied.join(lower, "b", "left").select("a", F.coalesce("_lower", "b").alias("b")), "links")
 
 
 def links_in_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Pairs of ids that connect all documents of a block that are linked, two columns.
+    """Pairs that tie each document of a block to the smallest id that its links reach, two columns.
 
     Intersections are counted exactly, as products of a matrix of documents and shingles,
     a few thousand shingles at a time. Shingles of a single document cannot meet.
@@ -177,12 +176,14 @@ def links_in_block(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     waiting, found = set(range(len(sets))), []
     while waiting:
         front = [waiting.pop()]
+        group = list(front)
         while front:
-            at = front.pop()
-            near = [j for j in linked[at].nonzero()[0].tolist() if j in waiting]
+            near = [j for j in linked[front.pop()].nonzero()[0].tolist() if j in waiting]
             waiting.difference_update(near)
             front += near
-            found += [(ids[at], ids[j]) for j in near]
+            group += near
+        least = ids[group].min()
+        found += [(i, least) for i in ids[group] if i != least]
     return np.array(found, np.int64).reshape(-1, 2)
 
 

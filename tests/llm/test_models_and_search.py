@@ -105,6 +105,18 @@ def test_vectors_that_cannot_be_scaled(spark):
     assert vector_search.search_top_k(empty, F.lit(True)).collect() == []
 
 
+def test_connected_ids_need_few_jobs(spark):
+    chain = [(k, k + 1) for k in range(40)]
+    star = [(100, k) for k in range(101, 160)]
+    links = spark.createDataFrame([*chain, *star, (159, 200), (7, 7)], "a long, b long")
+    spark.sparkContext.setJobGroup("connected", "connected")
+    found = {r["id"]: r["least"] for r in near_duplicates.connected(links).collect()}
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("connected"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {k: 0 for k in range(1, 41)} | {k: 100 for k in [*range(101, 160), 200]}
+    assert jobs_run <= 60
+
+
 def plain_groups(texts: dict[int, str | None], width: int, percent: int) -> dict[int, int]:
     sets = {}
     for i, text in texts.items():
