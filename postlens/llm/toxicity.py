@@ -1,4 +1,4 @@
-"""Convolutional text classifier for toxicity, trained in numpy.
+"""Convolutional text classifier for toxicity, trained on all labelled texts.
 
 A word is looked up by two hashes, one of the whole word and one of its beginning, so
 that inflected and unseen forms of a known stem still count. The sum of the two
@@ -6,10 +6,15 @@ embeddings goes through filters over one, two and three neighbouring words; each
 filter keeps its maximum over the whole text, and a logistic layer turns the maxima
 into a score. Thresholds are then calibrated for each language on texts held back from
 training.
+
+In every epoch copies of the common model train on a part of the labelled texts each, and
+the mean of what they changed gives the next common model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
 from functools import cached_property
 
 import numpy as np
@@ -17,13 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.common import stored
+
 HASHES = 1 << 22
 WORD_START = 4  # characters of a word's beginning
 WIDTHS = (1, 2, 3)  # words that a filter spans
 FILTERS = 8  # of each width
 SIZE = 8  # of an embedding
 LARGEST_CHUNK = 100_000  # words scored at once, unless one text is longer
-SAMPLE = 6000  # labelled texts that are fitted at most, a third of them toxic
+PART = 5000  # labelled texts at most that one copy of the model trains on before the copies are averaged
+FIXED_POINT = 1 << 32  # changes are added up as integers, so that their order does not matter
 EPOCHS = 6
 THRESHOLD = 0.3  # before any text is known
 USUAL_TEXTS = 40  # how many texts of a language outweigh the threshold of all
@@ -63,6 +71,20 @@ class ConvolutionalClassifier:
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "rows"}
 
+    @property
+    def parameters(self) -> np.ndarray:
+        """All that is learned, in rows of ``SIZE`` numbers: the embeddings, then the layers."""
+        layers = np.concatenate([*(f.ravel() for f in self.filters), self.bias, self.output, [self.offset]])
+        return np.vstack([self.embeddings, np.pad(layers, (0, -len(layers) % SIZE)).reshape(-1, SIZE)]).astype(np.float32)
+
+    @parameters.setter
+    def parameters(self, rows: np.ndarray) -> None:
+        n = len(self.embeddings)
+        ends = np.cumsum([*(f.size for f in self.filters), len(self.bias), len(self.output), 1])
+        *filters, self.bias, self.output, offset, _ = np.split(rows[n:].ravel(), ends)
+        self.embeddings, self.offset = rows[:n], float(offset[0])
+        self.filters = [new.reshape(old.shape) for new, old in zip(filters, self.filters)]
+
     def lay_out(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Embedding rows of all words, two per word, and the first word of each text.
 
@@ -101,15 +123,15 @@ class ConvolutionalClassifier:
                 part, size = [], 0
         return np.concatenate(out)
 
-    def learn(self, texts: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, step: float) -> None:
-        """One step down the gradient of the mean weighted log loss over a few texts."""
+    def learn(self, texts: list[np.ndarray], labels: np.ndarray, step: float) -> None:
+        """One step down the gradient of the mean log loss over a few texts."""
         rows, starts = self.lay_out(texts)
         x = self.embeddings[rows].sum(axis=1)
         ends = np.append(starts[1:], len(x))
         responses = self.responses(x)
         at = np.stack([np.hstack([a + y[a:b].argmax(axis=0) for y in responses]) for a, b in zip(starts, ends)])
         peaks = np.hstack([y[at[:, f * FILTERS:(f + 1) * FILTERS], np.arange(FILTERS)] for f, y in enumerate(responses)])
-        error = (1 / (1 + np.exp(-self.logits(peaks))) - labels) * weights / len(labels)
+        error = (1 / (1 + np.exp(-self.logits(peaks))) - labels) / len(labels)
         active = np.maximum(peaks + self.bias, 0)
         back = (error[:, None] * self.output * (active > 0)).astype(np.float32)
         self.output -= step * (error @ active)
@@ -130,83 +152,97 @@ class ConvolutionalClassifier:
         self.embeddings[0] = 0
 
 
-def fit_classifier(texts: list[np.ndarray], labels: np.ndarray, langs: list[str | None],
-                   share: float | None = None, seed: int = 1) -> ConvolutionalClassifier:
-    """Train on texts given as word hashes with labels 0 and 1.
+def train_on_parts(texts: DataFrame, model: ConvolutionalClassifier, epoch: int, part: int) -> None:
+    """Let copies of ``model`` train on up to ``part`` texts each, then add the mean of their changes.
 
-    ``share`` is the share of toxic texts where these were drawn from, if it differs from
-    theirs; each label then weighs as much as it does there. A fifth of the texts is held
-    back to calibrate the thresholds. Without texts of both labels the score is the share
-    of toxic texts, kept between 0.01 and 0.99.
+    A parameter's mean is taken over the parts that changed it, so rare words learn as fast as others.
     """
-    drawn = float(labels.mean()) if len(labels) else 0.0
-    share = drawn if share is None else share
-    rate = float(np.clip(share, 0.01, 0.99))
-    if len(set(labels.tolist())) < 2:
-        return ConvolutionalClassifier(np.empty(0, np.int64), rate)
-    of_clean, of_toxic = (1 - share) / (1 - drawn), share / drawn
-    weights = np.where(labels > 0, of_toxic, of_clean)
-    random = np.random.default_rng(seed)
-    order = random.permutation(len(texts))
-    back, order = order[: len(order) // 5], order[len(order) // 5:]
-
-    # Texts of each label that hold a hash; the log odds are the embeddings' first dimension.
-    held = np.zeros((2, HASHES), np.float32)
-    for i in order:
-        held[int(labels[i]), np.unique(texts[i])] += 1
-    known = np.flatnonzero(held.sum(axis=0) >= 2)
-    model = ConvolutionalClassifier(known, rate, seed)
-    clean, toxic = held[:, known]
-    n_toxic = max(1.0, float(labels[order].sum()))
-    odds = np.log((toxic + 0.1) / (n_toxic + 0.2)) - np.log((clean + 0.1) / (len(order) - n_toxic + 0.2))
-    model.embeddings[1:, 0] += 0.3 * np.clip(odds, -4, 4)
-
-    for epoch in range(EPOCHS):
-        random.shuffle(order)
-        for i in range(0, len(order), 32):
-            batch = order[i:i + 32]
-            model.learn([texts[j] for j in batch], labels[batch], weights[batch], 0.1 / (1 + epoch))
-    scores = model.score([texts[i] for i in back])
-    model.usual_threshold = calibrate(scores, labels[back], THRESHOLD, of_clean, of_toxic)
-    for lang in set(langs):
-        own = np.array([langs[i] == lang for i in back], bool)
-        model.thresholds[lang] = calibrate(scores[own], labels[back][own], model.usual_threshold, of_clean, of_toxic)
-    return model
-
-
-def calibrate(scores: np.ndarray, labels: np.ndarray, usual: float, of_clean: float = 1.0, of_toxic: float = 1.0) -> float:
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+    columns = [f"v{k}" for k in range(SIZE)]
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = sent.value.parameters
+        for batch in batches:
+            for first in range(0, len(batch), part):
+                piece = batch.slice(first, part)
+                own = deepcopy(sent.value)
+                own.rows = sent.value.rows
+                hashes, labels = list_rows(piece["hashes"]), piece["toxic"].to_numpy().astype(np.float64)
+                order = np.random.default_rng(epoch).permutation(len(hashes))
+                for i in range(0, len(order), 32):
+                    own.learn([hashes[j] for j in order[i:i + 32]], labels[order[i:i + 32]], 0.1 / (1 + epoch))
+                change = own.parameters.astype(np.float64) - before
+                place = np.flatnonzero(change.any(axis=1))
+                fixed = np.rint(change[place] * FIXED_POINT).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(place), *map(pa.array, fixed.T.copy())], ["place", *columns])
+
+    changes = texts.select("toxic", "hashes").mapInArrow(train, ", ".join(f"{c} long" for c in ["place", *columns]))
+    mean = changes.groupBy("place").agg(*[(F.sum(c) / F.count(c) / FIXED_POINT).cast("float").alias(c) for c in columns]).toArrow()
+    parameters = model.parameters
+    parameters[mean["place"].to_numpy()] += np.column_stack([mean[c].to_numpy() for c in columns])
+    model.parameters = parameters
+    sent.destroy()
+
+
+def calibrate(scores: np.ndarray, labels: np.ndarray, usual: float, of_clean: float = 1.0, of_toxic: float = 1.0,
+              counts: np.ndarray | None = None) -> float:
     """The threshold with the fewest errors, drawn towards ``usual`` where there are few texts.
 
     An error on a clean text counts ``of_clean`` times, one on a toxic text ``of_toxic`` times.
-    Of thresholds that are equally good the one nearest to ``usual`` counts. It weighs as
-    much as the rarer label has texts, and ``usual`` as much as ``USUAL_TEXTS``.
+    Each score stands for as many texts as ``counts`` says, or for one. Of thresholds that are
+    equally good the one nearest to ``usual`` counts. It weighs as much as the rarer label has
+    texts, and ``usual`` as much as ``USUAL_TEXTS``.
     """
     grid = np.arange(1, 100) / 100
-    clean, toxic = scores[labels == 0], scores[labels > 0]
-    errors = [of_clean * int((clean >= t).sum()) + of_toxic * int((toxic < t).sum()) for t in grid]
+    counts = np.ones(len(scores), np.int64) if counts is None else counts
+    clean, toxic = np.where(labels == 0, counts, 0), np.where(labels > 0, counts, 0)
+    errors = [of_clean * int(clean[scores >= t].sum()) + of_toxic * int(toxic[scores < t].sum()) for t in grid]
     best = min(zip(errors, np.abs(grid - usual), grid))[2]
-    n = min(len(clean), len(toxic))
+    n = min(int(clean.sum()), int(toxic.sum()))
     return float((n * best + USUAL_TEXTS * usual) / (n + USUAL_TEXTS))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ConvolutionalClassifier:
-    """Fit on at most ``sample`` documents that ``labels`` (``doc_id``, ``toxic``) marks.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, part: int = PART) -> ConvolutionalClassifier:
+    """Fit on all documents that ``labels`` (``doc_id``, ``toxic``) marks; see ``train_on_parts`` for ``part``.
 
-    The sample is chosen by a hash of the id, so it is the same in every run. It holds more
-    toxic documents than usual, which the share of toxic ones among all labelled documents
-    makes up for, so scores and thresholds do not depend on how many labels there are. Rows
-    with a null label are left out; labels of unknown documents have no effect.
+    A fifth of them is held back to calibrate the thresholds. Rows with a null label are left
+    out; labels of unknown documents have no effect. Without texts of both labels the score is
+    the share of toxic texts, kept between 0.01 and 0.99.
     """
-    marked = docs.select("doc_id").join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
-    share = marked.agg(F.avg("toxic")).first()[0]
-    draw = F.xxhash64("doc_id")
-    part = lambda value, n: labels.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(draw).limit(n)
-    chosen = part(1, sample // 3).unionByName(part(0, sample - sample // 3))
-    # At most ``sample`` rows of two numbers.
-    rows = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
-            .select("toxic", "lang", word_hashes(F.col("text")).alias("hashes"), "doc_id").toArrow().sort_by("doc_id"))
-    return fit_classifier(list_rows(rows["hashes"].combine_chunks()), rows["toxic"].to_numpy().astype(np.float64),
-                          rows["lang"].to_pylist(), share)
+    spark = docs.sparkSession
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = docs.select("doc_id").join(labels, "doc_id").agg(F.avg("toxic")).first()[0]
+    rate = float(np.clip(share or 0.0, 0.01, 0.99))
+    if not share or share == 1:
+        return ConvolutionalClassifier(np.empty(0, np.int64), rate)
+    held_back = F.pmod(F.xxhash64(F.lit("held back"), "doc_id"), F.lit(5)) == 0
+    # Every part gets a mixture of all texts, in an order that is the same in every run.
+    mixed = (docs.select("doc_id", "lang", "text").join(labels, "doc_id").repartition("doc_id")
+             .sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic"))
+    texts = stored(mixed.select("toxic", "lang", held_back.alias("held_back"), word_hashes(F.col("text")).alias("hashes")), "labelled-texts")
+
+    # Texts of each label that hold a hash; the log odds are the embeddings' first dimension.
+    trained = texts.where("NOT held_back")
+    n_texts, n_toxic = trained.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    held = (trained.select("toxic", F.explode(F.array_distinct("hashes")).alias("hash")).groupBy("hash")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).where("n > 1").toArrow().sort_by("hash"))
+    toxic = held["toxic"].to_numpy()
+    clean = held["n"].to_numpy() - toxic
+    model = ConvolutionalClassifier(held["hash"].to_numpy(), rate)
+    n_toxic = max(1, n_toxic)
+    odds = np.log((toxic + 0.1) / (n_toxic + 0.2)) - np.log((clean + 0.1) / (max(0, n_texts - n_toxic) + 0.2))
+    model.embeddings[1:, 0] += 0.3 * np.clip(odds, -4, 4)
+    for epoch in range(EPOCHS):
+        train_on_parts(trained, model, epoch, part)
+
+    # Thresholds are whole hundredths, so the middle of a score's hundredth stands for it.
+    score = (F.floor(100 * hashes_score(spark, model, F.col("hashes"))) + 0.5) / 100
+    back = texts.where("held_back").groupBy("lang", "toxic", score.alias("score")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    threshold = lambda rows, usual: calibrate(rows["score"].to_numpy(), rows["toxic"].to_numpy(), usual, counts=rows["n"].to_numpy())
+    model.usual_threshold = threshold(back, THRESHOLD)
+    model.thresholds = {None if lang != lang else lang: threshold(rows, model.usual_threshold)
+                        for lang, rows in back.groupby("lang", dropna=False)}
+    return model
 
 
 def list_rows(lists: pa.ListArray | pa.ChunkedArray) -> list[np.ndarray]:
@@ -217,15 +253,20 @@ def list_rows(lists: pa.ListArray | pa.ChunkedArray) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
 
 
-def toxicity_score(spark: SparkSession, model: ConvolutionalClassifier, text: Column) -> Column:
-    """Score from 0 to 1 of each whole text; null and empty ones score as texts without known words."""
+def hashes_score(spark: SparkSession, model: ConvolutionalClassifier, hashes: Column) -> Column:
+    """Score from 0 to 1 of each text given as its ``word_hashes``."""
     sent = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(hashes: pa.Array) -> pa.Array:
         return pa.array(sent.value.score(list_rows(hashes)))
 
-    return score(word_hashes(text))
+    return score(hashes)
+
+
+def toxicity_score(spark: SparkSession, model: ConvolutionalClassifier, text: Column) -> Column:
+    """Score from 0 to 1 of each whole text; null and empty ones score as texts without known words."""
+    return hashes_score(spark, model, word_hashes(text))
 
 
 def language_threshold(model: ConvolutionalClassifier, lang: Column) -> Column:

@@ -59,6 +59,15 @@ def test_toxicity_does_not_depend_on_the_size_of_the_sample(spark):
         assert scores.where("text = 'plain' AND toxic").count() == 0, sample
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark):
+    # Made-up texts: every word stands in two toxic texts only.
+    word = F.translate(F.lpad(F.floor(F.col("id") / 2).cast("string"), 5, "0"), "0123456789", "abcdefghij")
+    toxic = F.col("id") < 7000
+    docs = spark.range(14_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.when(toxic, word).otherwise("kind").alias("text"))
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 7000).cast("int").alias("toxic")))
+    assert len(model.known) > 2000  # words of which neither text was held back
+
+
 def test_errors_weigh_as_much_as_their_label():
     counts = np.array([20, 10, 12, 10]) * 100
     scores, labels = np.repeat([0.2, 0.4, 0.4, 0.8], counts), np.repeat([0, 0, 1, 1], counts)
