@@ -202,6 +202,18 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, usual: float, of_clean: fl
     return float((n * best + USUAL_TEXTS * usual) / (n + USUAL_TEXTS))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``toxic``, ``lang``, ``held_back`` and ``hashes`` of every labelled document, well mixed.
+
+    Every part gets a mixture of all texts, in an order that is the same in every run.
+    Labels grow with the documents, so they are joined by merging, however few they are.
+    """
+    held_back = F.pmod(F.xxhash64(F.lit("held back"), "doc_id"), F.lit(5)) == 0
+    mixed = (docs.select("doc_id", "lang", "text").join(labels.hint("merge"), "doc_id").repartition("doc_id")
+             .sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic"))
+    return mixed.select("toxic", "lang", held_back.alias("held_back"), word_hashes(F.col("text")).alias("hashes"))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, part: int = PART) -> ConvolutionalClassifier:
     """Fit on all documents that ``labels`` (``doc_id``, ``toxic``) marks; see ``train_on_parts`` for ``part``.
 
@@ -215,11 +227,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, part: int = PART) -> Convol
     rate = float(np.clip(share or 0.0, 0.01, 0.99))
     if not share or share == 1:
         return ConvolutionalClassifier(np.empty(0, np.int64), rate)
-    held_back = F.pmod(F.xxhash64(F.lit("held back"), "doc_id"), F.lit(5)) == 0
-    # Every part gets a mixture of all texts, in an order that is the same in every run.
-    mixed = (docs.select("doc_id", "lang", "text").join(labels, "doc_id").repartition("doc_id")
-             .sortWithinPartitions(F.xxhash64("doc_id"), "text", "toxic"))
-    texts = stored(mixed.select("toxic", "lang", held_back.alias("held_back"), word_hashes(F.col("text")).alias("hashes")), "labelled-texts")
+    texts = stored(labelled_texts(docs, labels), "labelled-texts")
 
     # Texts of each label that hold a hash; the log odds are the embeddings' first dimension.
     trained = texts.where("NOT held_back")

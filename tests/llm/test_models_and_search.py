@@ -59,6 +59,14 @@ def test_toxicity_does_not_depend_on_the_size_of_the_sample(spark):
         assert scores.where("text = 'plain' AND toxic").count() == 0, sample
 
 
+def test_few_labels_meet_their_texts_as_many_do(spark, capsys):
+    docs = spark.createDataFrame([(1, "en", "a word"), (2, None, None)], "doc_id long, lang string, text string")
+    texts = toxicity.labelled_texts(docs, spark.createDataFrame([(2, 1), (3, 0)], "doc_id long, toxic int"))
+    texts.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(r["toxic"], r["lang"], r["hashes"]) for r in texts.collect()] == [(1, None, [])]
+
+
 def test_toxicity_learns_from_all_labelled_texts(spark):
     # Made-up texts: every word stands in two toxic texts only.
     word = F.translate(F.lpad(F.floor(F.col("id") / 2).cast("string"), 5, "0"), "0123456789", "abcdefghij")
