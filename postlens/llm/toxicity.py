@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from copy import deepcopy
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ WORD_START = 4  # characters of a word's beginning
 WIDTHS = (1, 2, 3)  # words that a filter spans
 FILTERS = 8  # of each width
 SIZE = 8  # of an embedding
-LARGEST_CHUNK = 100_000  # words scored at once, unless one text is longer
+LARGEST_CHUNK = 20_000  # words scored at once, unless one text is longer
 PART = 5000  # labelled texts at most that one copy of the model trains on before the copies are averaged
 FIXED_POINT = 1 << 32  # changes are added up as integers, so that their order does not matter
 EPOCHS = 6
@@ -61,15 +60,13 @@ class ConvolutionalClassifier:
         self.usual_threshold = THRESHOLD
         self.thresholds: dict[str | None, float] = {}
 
-    @cached_property
-    def rows(self) -> np.ndarray:
-        """Embedding row of every hash; 0 for those not seen in training."""
-        rows = np.zeros(HASHES, np.int32)
-        rows[self.known] = np.arange(1, len(self.known) + 1)
-        return rows
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "rows"}
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        """Embedding row of each hash; 0 for those not seen in training. ``known`` is sorted."""
+        if not len(self.known):
+            return np.zeros(len(hashes), np.int32)
+        place = np.searchsorted(self.known, hashes)
+        place[place == len(self.known)] = 0
+        return np.where(self.known[place] == hashes, place + 1, 0).astype(np.int32)
 
     @property
     def parameters(self) -> np.ndarray:
@@ -91,8 +88,8 @@ class ConvolutionalClassifier:
         Empty words follow each text, so that no filter sees two texts and every text,
         an empty one too, has a maximum.
         """
-        gap = np.zeros(2 * (max(WIDTHS) - 1), np.int32)
-        flat = np.concatenate([x for text in texts for x in (self.rows[text], gap)])
+        gap = np.full(2 * (max(WIDTHS) - 1), -1, np.int32)  # no word has this hash
+        flat = self.rows(np.concatenate([x for text in texts for x in (text, gap)]))
         lengths = [(len(text) + len(gap)) // 2 for text in texts]
         return flat.reshape(-1, 2), np.cumsum([0, *lengths[:-1]])
 
@@ -166,7 +163,6 @@ def train_on_parts(texts: DataFrame, model: ConvolutionalClassifier, epoch: int,
             for first in range(0, len(batch), part):
                 piece = batch.slice(first, part)
                 own = deepcopy(sent.value)
-                own.rows = sent.value.rows
                 hashes, labels = list_rows(piece["hashes"]), piece["toxic"].to_numpy().astype(np.float64)
                 order = np.random.default_rng(epoch).permutation(len(hashes))
                 for i in range(0, len(order), 32):

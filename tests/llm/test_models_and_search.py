@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -59,6 +60,15 @@ def test_toxicity_does_not_depend_on_the_size_of_the_sample(spark):
         assert scores.where("text = 'plain' AND toxic").count() == 0, sample
 
 
+def test_scoring_takes_memory_for_known_words_only():
+    model = toxicity.ConvolutionalClassifier(np.arange(10, dtype=np.int32))
+    tracemalloc.start()
+    model.score([np.array([3, 99], np.int32)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
+
+
 def test_few_labels_meet_their_texts_as_many_do(spark, capsys):
     docs = spark.createDataFrame([(1, "en", "a word"), (2, None, None)], "doc_id long, lang string, text string")
     texts = toxicity.labelled_texts(docs, spark.createDataFrame([(2, 1), (3, 0)], "doc_id long, toxic int"))
