@@ -100,11 +100,21 @@ def literal_terms(keywords: str | Iterable[str]) -> list[str]:
     return list(dict.fromkeys(_as_list(keywords)))
 
 
-# Plain characters that an alternative of a pattern starts with, and those that are whole words.
+# Plain characters that an alternative of a pattern starts with, patterns that consist of plain
+# words, and plain characters that are a whole word.
 _START = r"^[^.\[\]{}?*+^$\s]*"
+_WORDS = r"^[^.\[\](){}?*+^$\\|\s]+(?:\|[^.\[\](){}?*+^$\\|\s]+)*\z"
 _WHOLE = r"^[^.\[\]{}?*+^$\s]+(?:\s(?:[^?*+{]|\z)|\z)"
 
 
+def only_whole_words(pattern: Column) -> Column:
+    """Whether a Java pattern is one plain word or several with ``|`` between them.
+
+    Bounded, it matches exactly the texts that have one of these words as a token.
+    """
+    return pattern.rlike(_WORDS)
+
+
 def first_word_keys(pattern: Column) -> Column:
     """Keys of which every text that a bounded Java pattern matches has one; null if that is not certain.
 

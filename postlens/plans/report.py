@@ -35,9 +35,15 @@ def _items(tokens):
     )
 
 
+def with_items(posts: DataFrame) -> DataFrame:
+    """Add ``items``: what a post adds to each section of a report that it is part of."""
+    tokens = posts.withColumn("_tokens", T.counting_tokens(F.col("text")))
+    return tokens.withColumn("items", _items(F.col("_tokens"))).drop("_tokens")
+
+
 def count_items(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Occurrences of each section's tokens per value of ``keys``: ``section, token, n``."""
-    items = matches.select(*keys, F.explode(_items(T.counting_tokens(F.col("text")))).alias("i"))
+    """Occurrences of each section's tokens in ``items`` per value of ``keys``: ``section, token, n``."""
+    items = matches.select(*keys, F.explode("items").alias("i"))
     return (items.groupBy(*keys, F.col("i.section").alias("section"), F.col("i.token").alias("token"))
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -68,7 +74,7 @@ def ranked_sections(counts: DataFrame, searches: DataFrame, keys: Sequence[str]
 def report_sections(matches: DataFrame, searches: DataFrame, keys: Sequence[str] = (),
                     mention_limit: int = MENTION_LIMIT) -> DataFrame:
     """Report rows of each search's match set; see ``ranked_sections``."""
-    return ranked_sections(count_items(matches, list(keys)), searches, keys, mention_limit)
+    return ranked_sections(count_items(with_items(matches), list(keys)), searches, keys, mention_limit)
 
 
 @dataclass

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import lookback_offset, utc_date
 from postlens.functions.match import is_valid_pattern
 from postlens.operators.multisearch import match_terms
-from postlens.plans.report import count_items, ranked_sections
+from postlens.plans.report import count_items, ranked_sections, with_items
 from postlens.session import checkpoint_root
 
 OK = "ok"
@@ -57,10 +59,10 @@ def runnable_requests(requests: DataFrame) -> DataFrame:
         first.alias("first_day"), last.alias("last_day"))
 
 
-def keyword_matches(posts: DataFrame, runnable: DataFrame) -> DataFrame:
+def keyword_matches(posts: DataFrame, runnable: DataFrame, post_columns: Sequence[str] = ()) -> DataFrame:
     """The posts that each distinct keyword matches, on the days that some request searches for it."""
     asked = runnable.select("term", "is_regex", F.explode(F.sequence("first_day", "last_day")).alias("day")).distinct()
-    return match_terms(posts.select("day", "text"), asked)
+    return match_terms(posts.select("day", "text", *post_columns), asked, post_columns)
 
 
 def for_each_request(counts: DataFrame, runnable: DataFrame) -> DataFrame:
@@ -75,13 +77,14 @@ def request_reports(posts: DataFrame, requests: DataFrame) -> DataFrame:
     ``posts`` are English, emoji-free posts (any days); each request reads the days of
     its own lookback. Tokens are counted once per keyword and day and ranked once per
     keyword and lookback; requests that repeat a search share its report. Counts and
-    reports grow with the posts, so they are never broadcast.
+    reports grow with the posts, so they are never broadcast. A post is split into tokens
+    once, not for each keyword that it matches.
     """
     runnable = runnable_requests(requests)
     search = ["term", "is_regex", "first_day", "last_day"]
     searches = runnable.select(search).distinct()
     checkpoint_root(posts.sparkSession)
-    counts = count_items(keyword_matches(posts, runnable), ["term", "is_regex", "day"]).checkpoint()
+    counts = count_items(keyword_matches(with_items(posts), runnable, ["items"]), ["term", "is_regex", "day"]).checkpoint()
     asked = searches.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     reports = ranked_sections(asked.join(counts.hint("merge"), ["term", "is_regex", "day"]), searches, search)
     return runnable.join(reports.hint("merge"), search).select("request_id", "section", "rank", "token", "occurrences")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from postlens import jobs
 from postlens.functions.dates import lookback_range
-from postlens.functions.match import keyword_pattern
+from postlens.functions.match import keyword_pattern, only_whole_words
 from postlens.operators.multisearch import match_terms
 from postlens.operators.posts import match_regex
 from postlens.plans import report, watchlist
-from postlens.plans.requests import request_reports, validate_requests
+from postlens.plans.requests import keyword_matches, request_reports, validate_requests
 from postlens.sources.tables import read_table
 
 from .compare import spark_rows
@@ -216,6 +216,23 @@ def test_batched_patterns_find_what_single_searches_find(spark, pattern):
     assert sorted(r["text"] for r in match_terms(posts, terms).collect()) == want
 
 
+def test_patterns_that_only_list_words_need_no_pattern_search(spark):
+    listed = ["orbit", "orbit|ember", "#a|it's"]
+    others = ["or.it", "orbit |a", "x|", "|x", "c\\+\\+", "(a|b)", "orbit\n", ""]
+    terms = spark.createDataFrame([(p,) for p in listed + others], "term string")
+    assert [r["term"] for r in terms.where(only_whole_words(F.col("term"))).collect()] == listed
+
+
+def test_a_batch_splits_each_post_once(spark):
+    """Report items are made before posts meet keywords, so the matches bring them along."""
+    day = dt.date(2024, 1, 5)
+    posts = spark.createDataFrame([(day, "orbit #a @b RT")], "day date, text string")
+    asked = spark.createDataFrame([(w, False, day, day) for w in ("orbit", "#a")], "term string, is_regex boolean, first_day date, last_day date")
+    found = keyword_matches(report.with_items(posts), asked, ["items"])
+    assert found.columns == ["term", "is_regex", "day", "items"]
+    assert sorted((r["term"], len(r["items"])) for r in found.collect()) == [("#a", 4), ("orbit", 4)]
+
+
 def test_requests_for_the_same_search_get_the_same_report(spark):
     day = dt.date(2024, 1, 5)
     posts = spark.createDataFrame([(day, "orbit #a @b RT"), (day, "orbit #a"), (day, "ember")], "day date, text string")
